@@ -96,14 +96,16 @@ def _unmark_nested(text: Column) -> Column:
     return F.replace(t, F.lit(ESC), F.lit("\\"))
 
 
-def json_members(value: Column, escaped: Column | None = None) -> Column:
+def json_members(value: Column, escaped: Column | None = None, json_text: bool = False) -> Column:
     """Top-level members of a JSON object line, in input order, repeats kept.
 
     Returns ``array<struct<key string, kind string, text string>>`` where
     ``kind`` is one of :data:`KINDS` and ``text`` is the decoded string, the
     number as spelled, ``true``/``false``, or the compact JSON text of an
     object or array (input key order, escapes and number spelling kept, no
-    white space); NULL for JSON null.  Only meaningful for valid lines.
+    white space); NULL for JSON null.  With ``json_text`` every value is
+    given as its compact JSON text instead (strings quoted with their input
+    escapes, ``null`` for null).  Only meaningful for valid lines.
     """
     escaped = mark_escapes(value) if escaped is None else escaped
     strings_marked = F.regexp_replace(escaped, r'"([^"]*+)"', '"' + STR + '$1"')
@@ -121,9 +123,15 @@ def json_members(value: Column, escaped: Column | None = None) -> Column:
             .when(raw.startswith("["), F.lit("array"))
             .otherwise(F.lit("boolean"))
         )
+        if json_text:
+            string_text = F.concat(F.lit('"'), _unmark_nested(F.substring(raw, 2, 1 << 30)), F.lit('"'))
+            null_text = F.lit("null")
+        else:
+            string_text = d["value"]
+            null_text = F.lit(None).cast("string")
         text = (
-            F.when(raw.isNull(), F.lit(None).cast("string"))
-            .when(raw.startswith(STR), d["value"])
+            F.when(raw.isNull(), null_text)
+            .when(raw.startswith(STR), string_text)
             .when(raw.startswith(NUM), F.substring(raw, 2, 1 << 30))
             .when(raw.startswith("{") | raw.startswith("["), _unmark_nested(raw))
             .otherwise(raw)
@@ -133,9 +141,10 @@ def json_members(value: Column, escaped: Column | None = None) -> Column:
     return F.zip_with(marked, decoded, member)
 
 
-def last_member(members: Column, key: str) -> Column:
+def last_member(members: Column, key: str | Column) -> Column:
     """The last member named ``key`` (the value a reader keeps), or NULL."""
-    return F.try_element_at(F.filter(members, lambda m: m["key"] == F.lit(key)), F.lit(-1))
+    key_col = F.lit(key) if isinstance(key, str) else key
+    return F.try_element_at(F.filter(members, lambda m: m["key"] == key_col), F.lit(-1))
 
 
 def distinct_members(members: Column) -> Column:
@@ -148,6 +157,20 @@ def distinct_members(members: Column) -> Column:
     )
 
 
+def member_fields(members: Column) -> Column:
+    """Map from key to ``struct<kind, text>`` of its last value (what a reader keeps)."""
+    last = distinct_members(members)
+    return F.map_from_entries(
+        F.transform(
+            last,
+            lambda m: F.struct(
+                m["key"].alias("key"),
+                F.struct(m["kind"].alias("kind"), m["text"].alias("text")).alias("value"),
+            ),
+        )
+    )
+
+
 def escape_nested(text: Column) -> Column:
     """Put a backslash before every ``{ } " [ ] /`` of a nested value's JSON text."""
     return F.regexp_replace(text, r'([{}"\[\]/])', r"\\$1")

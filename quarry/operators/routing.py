@@ -1,7 +1,8 @@
 """Routing of raw lines: every line gets exactly one route, the first that applies.
 
-A routed frame keeps the input columns and adds ``route`` and ``members``
-(parsed top-level members, only for lines that reach the JSON test).  The
+A routed frame keeps the input columns and adds ``route``, ``members``
+(parsed top-level members in input order) and ``fields`` (key to last
+value), both only for lines that reach the JSON test.  The
 accepted rows and each reject output are filters over that one frame.
 
 State routing (business lines): ``undetermined`` (no state), ``non_us``,
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.json import is_json_object, json_members, mark_escapes
+from quarry.functions.json import is_json_object, json_members, mark_escapes, member_fields
 from quarry.functions.text import extract_id, extract_state, state_route
 from quarry.operators.shaping import schema_breaches, typed_columns
 from quarry.schemas import US_STATE_CODES, LoadSchema
@@ -38,20 +39,32 @@ def with_validity(lines: DataFrame) -> DataFrame:
     return lines.withColumn("valid", is_json_object(F.col("value")))
 
 
+def computed(frame: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later steps read computed values.
+
+    The optimizer moves filters below projections by copying each column's
+    expression into the filter; for parsed JSON that would parse a line again
+    for every reference.  Filters do not cross a generator's output, so
+    everything after this point reads the values computed once per row.
+    """
+    return frame.select(F.inline(F.array(F.struct(*[F.col(c) for c in frame.columns]))))
+
+
 def with_members(lines: DataFrame, only_when: Column | None = None) -> DataFrame:
-    """Add ``valid`` and ``members`` (NULL unless valid, and ``only_when`` holds if given)."""
+    """Add ``valid``, ``members`` and ``fields`` (NULL unless valid and ``only_when`` holds)."""
     escaped = mark_escapes(F.col("value"))
     valid = is_json_object(F.col("value"), escaped)
     if only_when is not None:
         valid = F.when(only_when, valid).otherwise(F.lit(False))
-    return lines.withColumn("valid", valid).withColumn(
+    parsed = lines.withColumn("valid", valid).withColumn(
         "members", F.when(F.col("valid"), json_members(F.col("value"), mark_escapes(F.col("value"))))
     )
+    return computed(parsed.withColumn("fields", member_fields(F.col("members"))))
 
 
 def _finish_route(pre_route: Column, schema: LoadSchema, unknown_only: bool) -> list[Column]:
     """Route columns once the pre-parse route (NULL when passed) is known."""
-    breaches = schema_breaches(F.col("members"), schema, unknown_only=unknown_only)
+    breaches = schema_breaches(F.col("fields"), schema, unknown_only=unknown_only)
     route = (
         F.when(pre_route.isNotNull(), pre_route)
         .when(~F.col("valid"), F.lit(INVALID))
@@ -77,7 +90,7 @@ def route_by_state(
     )
     pre_route = F.when(F.col("state_route") != "us", F.col("state_route"))
     parsed = with_members(pre, only_when=pre_route.isNull())
-    return parsed.select("*", *_finish_route(pre_route, schema, unknown_only)).drop("state_route")
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only)).drop("state_route"))
 
 
 def mark_wanted(lines: DataFrame, wanted_ids: DataFrame, field: str) -> DataFrame:
@@ -98,7 +111,7 @@ def route_by_ids(lines: DataFrame, wanted_ids: DataFrame, field: str, schema: Lo
     marked = mark_wanted(lines, wanted_ids, field)
     pre_route = F.when(F.col("id").isNull(), F.lit(MISSING_KEY)).when(~F.col("wanted"), F.lit(NOT_WANTED))
     parsed = with_members(marked, only_when=pre_route.isNull())
-    return parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False))
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)))
 
 
 def route_by_id_presence(lines: DataFrame, field: str, schema: LoadSchema) -> DataFrame:
@@ -106,19 +119,19 @@ def route_by_id_presence(lines: DataFrame, field: str, schema: LoadSchema) -> Da
     keyed = lines.withColumn("id", extract_id(F.col("value"), field))
     pre_route = F.when(F.col("id").isNull(), F.lit(MISSING_KEY))
     parsed = with_members(keyed, only_when=pre_route.isNull())
-    return parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False))
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)))
 
 
 def route_by_validity(lines: DataFrame, schema: LoadSchema) -> DataFrame:
     """Route lines by JSON validity and schema only (no key or state test)."""
     parsed = with_members(lines)
-    return parsed.select("*", *_finish_route(F.lit(None).cast("string"), schema, unknown_only=False))
+    return computed(parsed.select("*", *_finish_route(F.lit(None).cast("string"), schema, unknown_only=False)))
 
 
 def accepted_rows(routed: DataFrame, schema: LoadSchema, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the accepted lines, one per line, repeats kept."""
     return routed.where(F.col("route") == ACCEPTED).select(
-        *keep, *typed_columns(F.col("members"), schema)
+        *keep, *typed_columns(F.col("fields"), schema)
     )
 
 

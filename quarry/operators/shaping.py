@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.json import (
-    last_member,
-    member_as_double,
-    member_as_string,
-)
+from quarry.functions.json import member_as_double, member_as_string
 from quarry.functions.text import csv_cell
 from quarry.schemas import FLOAT64, LoadSchema
 
 
-def typed_columns(members: Column, schema: LoadSchema) -> list[Column]:
+def typed_columns(fields: Column, schema: LoadSchema) -> list[Column]:
     """One column per schema field, from the last top-level value of its key.
 
+    ``fields`` maps each top-level key to the ``struct<kind, text>`` of its
+    last value (see :func:`quarry.functions.json.member_fields`).
+
     Numbers become doubles (integers past 2^53 round to the nearest double),
     strings are decoded, numbers and booleans in string columns keep their
     JSON text, objects and arrays become escaped compact JSON, and null,
@@ -24,13 +23,13 @@ def typed_columns(members: Column, schema: LoadSchema) -> list[Column]:
     """
     out = []
     for col in schema.columns:
-        m = last_member(members, col.name)
+        m = fields[col.name]
         value = member_as_double(m) if col.type == FLOAT64 else member_as_string(m)
         out.append(value.alias(col.name))
     return out
 
 
-def schema_breaches(members: Column, schema: LoadSchema, unknown_only: bool = False) -> Column:
+def schema_breaches(fields: Column, schema: LoadSchema, unknown_only: bool = False) -> Column:
     """Every breach of ``schema`` in a line, as ``array<struct<key_name, reason>>``.
 
     ``missing``: a required column absent or null.  ``wrong_type``: a double
@@ -39,20 +38,16 @@ def schema_breaches(members: Column, schema: LoadSchema, unknown_only: bool = Fa
     value.  With ``unknown_only`` only the last kind is checked.
     """
     names = F.array(*[F.lit(n) for n in schema.names])
-    keys = F.array_distinct(F.transform(members, lambda m: m["key"]))
+    outside = F.map_filter(fields, lambda k, v: ~F.array_contains(names, k) & (v["kind"] != F.lit("null")))
     unknown = F.transform(
-        F.filter(
-            keys,
-            lambda k: ~F.array_contains(names, k)
-            & (last_member(members, k)["kind"] != F.lit("null")),
-        ),
+        F.map_keys(outside),
         lambda k: F.struct(k.alias("key_name"), F.lit("unknown").alias("reason")),
     )
     if unknown_only:
         return unknown
     per_column = []
     for col in schema.columns:
-        kind = last_member(members, col.name)["kind"]
+        kind = fields[col.name]["kind"]
         if col.type == FLOAT64:
             wrong = kind.isNotNull() & ~kind.isin("number", "null")
         else:
@@ -65,17 +60,17 @@ def schema_breaches(members: Column, schema: LoadSchema, unknown_only: bool = Fa
     return F.concat(checked, unknown)
 
 
-def csv_record(members: Column, schema: LoadSchema) -> Column:
+def csv_record(fields: Column, schema: LoadSchema) -> Column:
     """RFC 4180 record (no line ending) of the schema's columns in order.
 
     Cells: decoded strings, numbers as spelled in the input, ``true``/``false``,
     escaped compact JSON for nested values, empty for null or absent.
     """
-    cells = [csv_cell(member_as_string(last_member(members, n))) for n in schema.names]
+    cells = [csv_cell(member_as_string(fields[n])) for n in schema.names]
     return F.concat_ws(",", *cells)
 
 
-def plain_record(members: Column, schema: LoadSchema) -> Column:
+def plain_record(fields: Column, schema: LoadSchema) -> Column:
     """Comma-joined cells of the schema columns present in the line, never quoted.
 
     An absent key gives no cell, so later cells shift left; null gives an
@@ -83,8 +78,8 @@ def plain_record(members: Column, schema: LoadSchema) -> Column:
     """
     cells = []
     for n in schema.names:
-        m = last_member(members, n)
-        cells.append(F.when(m.isNotNull(), F.coalesce(member_as_string(m), F.lit(""))))
+        m = fields[n]
+        cells.append(F.when(F.map_contains_key(fields, n), F.coalesce(member_as_string(m), F.lit(""))))
     return F.concat_ws(",", *cells)
 
 
