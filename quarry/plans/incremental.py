@@ -18,18 +18,12 @@ from pyspark.sql import functions as F
 from quarry.operators import routing
 from quarry.plans.ingest import business_routed, review_routed
 from quarry.schemas import BUSINESS, REVIEW, LoadSchema
-from quarry.session import scratch_path
+from quarry.session import path_exists, scratch_path
 from quarry.sources.tables import read_id_lines, read_lines, read_text_lines
 
 CUTOFF = "2022-07-01 00:00:00"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_partitions(frame: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``frame`` partitioned by ``by``, replacing only the partitions it holds."""
     (
@@ -54,7 +48,7 @@ def run_incremental_ingest(
     """
     spark = lines.sparkSession
     files = lines.select("src_file").distinct()
-    if _exists(spark, manifest_dir):
+    if path_exists(spark, manifest_dir):
         files = files.join(spark.read.parquet(manifest_dir).select("src_file"), "src_file", "left_anti")
     # The names of new files are bounded by the number of files, not lines.
     new_files = sorted(r.src_file for r in files.collect())
@@ -114,7 +108,7 @@ def run_restartable_ingest(
     """
     spark = routed.sparkSession
     done = set()
-    if _exists(spark, log_dir):
+    if path_exists(spark, log_dir):
         done = {r.unit for r in spark.read.parquet(log_dir).select("unit").distinct().collect()}
     todo = [u for u in range(units) if u not in done]
     unit_of = F.pmod(F.xxhash64("src_file"), F.lit(units)).cast("int")
@@ -189,6 +183,6 @@ def replay_not_wanted_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     routing.rejects(routed).select("route", "value").write.mode("overwrite").partitionBy("route").text(rejects)
     _write_partitions(routing.accepted_rows(routed, REVIEW).withColumn("run", F.lit("initial")), table, ["run"])
     routed.unpersist()
-    if not _exists(spark, f"{rejects}/route={routing.NOT_WANTED}"):
+    if not path_exists(spark, f"{rejects}/route={routing.NOT_WANTED}"):
         return spark.createDataFrame([], REVIEW.struct())
     return replay_rejects(spark, rejects, routing.NOT_WANTED, all_ids, table, replay)
