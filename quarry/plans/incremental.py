@@ -3,14 +3,16 @@
 All three keep their state in folders next to the table (a manifest of
 ingested files, a log of committed work units) and write each piece of
 output into a partition named after the run or unit that made it.  A
-partition is overwritten as a whole, and recorded in the manifest or log
-only after it is written, so a run that stops part-way is repeated without
-duplicates: half-written partitions are either overwritten or ignored.
+partition is recorded in the manifest or log only after it is written, and
+readers take recorded partitions only, so a run that stops part-way is
+repeated without duplicates: half-written partitions are either written
+again whole or never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,34 +103,46 @@ def run_restartable_ingest(
 ) -> bool:
     """Ingest in work units (lines grouped by a hash of their file); resume after a stop.
 
-    Each step writes the rows and rejects of a few units (replacing those
-    unit partitions) and then records the units in the log.  A restart with
-    the same arguments skips logged units and redoes the rest.  Returns True
-    when every unit is done; ``max_steps`` stops early on purpose.
+    Each step writes the rows and rejects of a few units into new partitions
+    ``unit=<u>/attempt=<a>`` and then records the (unit, attempt) pairs in
+    the log.  Readers take only logged pairs, so whatever a stopped attempt
+    left behind is never read.  A restart with the same arguments skips
+    logged units and redoes the rest.  Returns True when every unit is done;
+    ``max_steps`` stops early on purpose.
     """
     spark = routed.sparkSession
     done = set()
     if path_exists(spark, log_dir):
         done = {r.unit for r in spark.read.parquet(log_dir).select("unit").distinct().collect()}
     todo = [u for u in range(units) if u not in done]
-    unit_of = F.pmod(F.xxhash64("src_file"), F.lit(units)).cast("int")
-    keyed = routed.withColumn("unit", unit_of)
+    keyed = routed.withColumn("unit", F.pmod(F.xxhash64("src_file"), F.lit(units)).cast("int"))
     steps = [todo[i : i + units_per_step] for i in range(0, len(todo), units_per_step)]
     for n, step in enumerate(steps):
         if max_steps is not None and n >= max_steps:
             return False
-        part = keyed.where(F.col("unit").isin(step))
-        rejected = part.where(F.col("route") != routing.ACCEPTED).select("route", "value", "unit")
-        _write_partitions(rejected, reject_dir, ["unit", "route"], "text")
-        _write_partitions(routing.accepted_rows(part, schema, keep=("unit",)), table_dir, ["unit"])
-        spark.createDataFrame([(u,) for u in step], "unit int").write.mode("append").parquet(log_dir)
+        attempt = uuid.uuid4().hex
+        part = keyed.where(F.col("unit").isin(step)).withColumn("attempt", F.lit(attempt))
+        rejected = part.where(F.col("route") != routing.ACCEPTED).select("route", "value", "unit", "attempt")
+        rejected.write.mode("append").partitionBy("unit", "attempt", "route").text(reject_dir)
+        accepted = routing.accepted_rows(part, schema, keep=("unit", "attempt"))
+        accepted.write.mode("append").partitionBy("unit", "attempt").parquet(table_dir)
+        log = spark.createDataFrame([(u, attempt) for u in step], "unit int, attempt string")
+        log.write.mode("append").parquet(log_dir)
     return True
 
 
+def _logged(spark: SparkSession, frame: DataFrame, log_dir: str) -> DataFrame:
+    return frame.join(spark.read.parquet(log_dir), ["unit", "attempt"], "left_semi")
+
+
 def restartable_table(spark: SparkSession, table_dir: str, log_dir: str, schema: LoadSchema) -> DataFrame:
-    """Rows of logged units only."""
-    units = spark.read.parquet(log_dir).select("unit").distinct()
-    return spark.read.parquet(table_dir).join(units, "unit", "left_semi").select(*schema.names)
+    """Rows written by logged (unit, attempt) pairs only."""
+    return _logged(spark, spark.read.parquet(table_dir), log_dir).select(*schema.names)
+
+
+def restartable_rejects(spark: SparkSession, reject_dir: str, log_dir: str) -> DataFrame:
+    """Rejected lines (``route, value``) written by logged (unit, attempt) pairs only."""
+    return _logged(spark, spark.read.text(reject_dir), log_dir).select("route", "value")
 
 
 def ingest_reviews_restartable(spark: SparkSession, base_dir: str) -> DataFrame:
