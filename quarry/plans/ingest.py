@@ -126,6 +126,17 @@ def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+def rejects_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected lines per dataset, source file and route, to find the files that need fixing."""
+    frames = [
+        routing.rejects(routed).groupBy("src_file", "route").agg(F.count(F.lit(1)).alias("lines")).select(
+            F.lit(name).alias("dataset"), "src_file", "route", "lines"
+        )
+        for name, routed in routed_datasets(spark, base_dir).items()
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
 def ingest_us_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews of exactly the businesses the business ingest accepted."""
     us_ids = ingest_business(spark, base_dir).select(F.col("business_id").alias("id"))
