@@ -87,7 +87,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    edges = edges.select("src", "dst").distinct()
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("share")).checkpoint()
     flagged = nodes.select("node").join(out_degree.withColumnRenamed("src", "node"), "node", "left").select(
