@@ -278,10 +278,26 @@ def top_words_by_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("stars", F.col("rank").cast("int"), "word", "occurrences")
 
 
+def utc_timestamp(text: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` text read as a UTC time; NULL unless well formed and real.
+
+    The fields are read by position and checked by ``try_make_timestamp`` in
+    UTC, so the result does not depend on the session time zone.
+    """
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    stamp = F.try_make_timestamp(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)"), F.lit("UTC")
+    )
+    # make_timestamp accepts second 60 as the next minute; a real time stops at 59.
+    return F.when(text.rlike(WELL_FORMED_TIMESTAMP) & (part(18, 2) <= 59), stamp)
+
+
 def well_formed_timestamp(text: Column) -> Column:
     """True for ``YYYY-MM-DD HH:MM:SS`` naming a real calendar time."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.coalesce(text.rlike(WELL_FORMED_TIMESTAMP) & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(utc_timestamp(text).isNotNull(), F.lit(False))
 
 
 def bad_review_dates(spark: SparkSession, base_dir: str) -> DataFrame:
