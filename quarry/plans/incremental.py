@@ -52,16 +52,21 @@ def run_incremental_ingest(
     files = lines.select("src_file").distinct()
     if path_exists(spark, manifest_dir):
         files = files.join(spark.read.parquet(manifest_dir).select("src_file"), "src_file", "left_anti")
-    # The names of new files are bounded by the number of files, not lines.
-    new_files = sorted(r.src_file for r in files.collect())
-    if not new_files:
+    # The run id is an order-free hash of the new file names, computed on the
+    # executors: a rerun over the same new files gets the same id.
+    summary = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("src_file").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.concat(F.lit("#"), "src_file")).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    if summary["files"] == 0:
         return None
-    run_id = hashlib.sha1("\n".join(new_files).encode()).hexdigest()[:16]
+    run_id = hashlib.sha1(f"{summary['files']}:{summary['h1']}:{summary['h2']}".encode()).hexdigest()[:16]
     fresh = lines.join(files, "src_file", "left_semi")
     routed = routed_for(fresh).persist()
     _write_partitions(routing.rejects(routed).select("route", "value").withColumn("run", F.lit(run_id)), reject_dir, ["run", "route"], "text")
     _write_partitions(routing.accepted_rows(routed, schema).withColumn("run", F.lit(run_id)), table_dir, ["run"])
-    spark.createDataFrame([(f, run_id) for f in new_files], "src_file string, run string").write.mode("append").parquet(manifest_dir)
+    fresh.select("src_file").distinct().withColumn("run", F.lit(run_id)).write.mode("append").parquet(manifest_dir)
     routed.unpersist()
     return run_id
 

@@ -53,11 +53,15 @@ def test_business_routes_match_brute_force(spark, sf):
     _check(routed, expected, BUSINESS, pdf)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "dataset,field,id_list,schema",
     [("review", "business_id", "business", REVIEW), ("user", "user_id", "user", USER), ("review", "user_id", "user", REVIEW)],
 )
-def test_id_routes_match_brute_force(spark, sf01, dataset, field, id_list, schema):
+def test_id_routes_match_brute_force(spark, sf, dataset, field, id_list, schema):
+    from tests.conftest import data_root
+
+    sf01 = f"{data_root()}/{sf}"
     pdf = read_pandas(sf01, f"{dataset}_lines")
     ids = read_pandas(sf01, f"{id_list}_id_files")
     wanted = {brute.id_entry(v) for v in ids.value} - {""}
