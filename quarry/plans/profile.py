@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.routing import with_members
+from quarry.operators.routing import with_members, with_validity
 from quarry.schemas import BOOL, FLOAT64, LINE_TABLES, SCHEMAS, STRING
 from quarry.sources.tables import read_lines
 
@@ -29,19 +29,19 @@ _KIND_COLUMNS = {
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
-    """Per top-level key of valid lines: lines holding it, per JSON kind, and the valid line count."""
-    parsed = with_members(lines).select("valid", "fields")
-    valid = parsed.where(F.col("valid"))
-    keys = valid.select(F.explode(F.col("fields")).alias("name", "m"))
-    counts = keys.groupBy("name").agg(
+    """Per top-level key of valid lines: lines holding it, per JSON kind, and the valid line count.
+
+    Members are parsed once, for the key counts; the valid line count comes
+    from the validity test alone, which is the cheap part of the parse.
+    """
+    parsed = with_members(lines).where(F.col("valid")).select("fields")
+    entries = parsed.select(F.explode("fields").alias("name", "m"))
+    counts = entries.groupBy("name").agg(
         F.count(F.lit(1)).alias("present"),
         *[F.count_if(F.col("m.kind") == k).alias(c) for k, c in _KIND_COLUMNS.items()],
     )
-    totals = parsed.agg(
-        F.count_if(F.col("valid")).alias("valid_lines"),
-        F.count_if(~F.col("valid")).alias("invalid_lines"),
-    ).withColumn("_one", F.lit(1))
     # A global aggregate is exactly one row, so broadcasting it is bounded.
+    totals = with_validity(lines).agg(F.count_if("valid").alias("valid_lines")).withColumn("_one", F.lit(1))
     return counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), on="_one", how="left").drop("_one")
 
 
