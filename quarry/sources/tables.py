@@ -7,7 +7,7 @@ Parquet so that column pruning and filters reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import id_list_entry
@@ -47,16 +47,35 @@ def read_id_lines(spark: SparkSession, base_dir: str, id_list: str) -> DataFrame
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files (globs and compressed files allowed), unparsed.
-
-    Gives ``src_file, file_time, value``; an empty match is an error.  Line
-    endings are LF with an optional CR kept in ``value``, as in the tables.
+    """Lines of text files (globs and compressed files allowed) as a line table.
+
+    Gives ``src_file, file_time, line_no, value``; an empty match is an
+    error.  Lines end at LF; a CR before it stays in ``value``.  Spark's line
+    reader drops a byte-order mark at the very start of a file.  Line
+    numbers are computed without moving lines: each file split is read by
+    one task in order, so a line's number is the count of lines in earlier
+    splits of its file (a running sum over one row per split) plus its
+    position within its split.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         F.col("value"),
     )
+    blocks = raw.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    before = F.sum("_lines").over(
+        Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = blocks.select("src_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = raw.join(offsets, ["src_file", "_block"])
+    return numbered.select(
+        "src_file",
+        "file_time",
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+        "value",
+    )
 
 
 def wanted_ids(id_lines: DataFrame) -> DataFrame:

@@ -143,3 +143,31 @@ def test_incremental_run_reads_only_new_files(spark, sf01, tmp_path):
     accepted = ingest.ingest_business(spark, sf01).count()
     assert rows.where(F.col("run") == one).count() == accepted
     assert rows.where(F.col("run") == two).count() == accepted
+
+
+def test_text_files_read_as_numbered_lines(spark, tmp_path):
+    # Made-up landed files: CRLF endings, blank lines, a byte-order mark, and a file split in blocks.
+    texts = {
+        "a.json": '{"a":1}\r\n\r\n{"b":2}\n',
+        "b.json": "\ufeffid-1\nid-2",
+        "c.json": "".join(f'{{"n":{i},"pad":"{"x" * 40}"}}\n' for i in range(3000)),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        from quarry.sources.tables import read_text_lines
+
+        got = {(r.src_file.rsplit("/", 1)[1], r.line_no): r.value for r in read_text_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {}
+    for name, text in texts.items():
+        # The line reader drops a byte-order mark at the start of a file.
+        parts = text.removeprefix("\ufeff").split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        for i, line in enumerate(parts, start=1):
+            want[(name, i)] = line
+    assert got == want
