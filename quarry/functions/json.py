@@ -171,6 +171,15 @@ def member_fields(members: Column) -> Column:
     )
 
 
+def json_value_type(kind: Column) -> Column:
+    """Load type of a JSON value kind: ``BOOL``, ``FLOAT64``, ``STRING``; NULL for null."""
+    return (
+        F.when(kind == "boolean", F.lit("BOOL"))
+        .when(kind == "number", F.lit("FLOAT64"))
+        .when(kind.isin("string", "object", "array"), F.lit("STRING"))
+    )
+
+
 def escape_nested(text: Column) -> Column:
     """Put a backslash before every ``{ } " [ ] /`` of a nested value's JSON text."""
     return F.regexp_replace(text, r'([{}"\[\]/])', r"\\$1")

@@ -93,6 +93,26 @@ def route_by_state(
     return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only)).drop("state_route"))
 
 
+def key_by_id(lines: DataFrame, field: str) -> DataFrame:
+    """Pair each line with the id named by ``field`` in its raw text (``id``, NULL if none)."""
+    return lines.withColumn("id", extract_id(F.col("value"), field))
+
+
+def semi_join_ids(keyed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keyed lines whose id is in ``ids`` (exact); repeated lines stay, repeated ids add nothing."""
+    return keyed.join(ids.select("id").distinct(), "id", "left_semi")
+
+
+def anti_join_ids(keyed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keyed lines whose id is not in ``ids``; with an empty set, every line."""
+    return keyed.join(ids.select("id").distinct(), "id", "left_anti")
+
+
+def project_values(keyed: DataFrame) -> DataFrame:
+    """Drop the key again, leaving the original line."""
+    return keyed.select("value")
+
+
 def mark_wanted(lines: DataFrame, wanted_ids: DataFrame, field: str) -> DataFrame:
     """Add ``id`` (extracted from raw text) and ``wanted`` (the id is in the set).
 
@@ -101,7 +121,7 @@ def mark_wanted(lines: DataFrame, wanted_ids: DataFrame, field: str) -> DataFram
     Spark broadcasts the set when it is small at run time and otherwise
     shuffles both sides, splitting skewed ids (adaptive execution).
     """
-    keyed = lines.withColumn("id", extract_id(F.col("value"), field))
+    keyed = key_by_id(lines, field)
     ids = wanted_ids.select("id").where(F.col("id").isNotNull()).distinct().withColumn("wanted", F.lit(True))
     return keyed.join(ids, on="id", how="left").withColumn("wanted", F.coalesce(F.col("wanted"), F.lit(False)))
 

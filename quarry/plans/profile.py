@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.json import json_value_type
 from quarry.operators.routing import with_members, with_validity
-from quarry.schemas import BOOL, FLOAT64, LINE_TABLES, SCHEMAS, STRING
+from quarry.schemas import LINE_TABLES, SCHEMAS, STRING
 from quarry.sources.tables import read_lines
 
 _KIND_COLUMNS = {
@@ -48,9 +49,9 @@ def key_profile(lines: DataFrame) -> DataFrame:
 def typed_profile(profile: DataFrame) -> DataFrame:
     """Add ``type`` and ``mode`` to a key profile."""
     kinds = [
-        F.when(F.col("booleans") > 0, F.lit(BOOL)),
-        F.when(F.col("numbers") > 0, F.lit(FLOAT64)),
-        F.when((F.col("strings") + F.col("objects") + F.col("arrays")) > 0, F.lit(STRING)),
+        F.when(F.col("booleans") > 0, json_value_type(F.lit("boolean"))),
+        F.when(F.col("numbers") > 0, json_value_type(F.lit("number"))),
+        F.when((F.col("strings") + F.col("objects") + F.col("arrays")) > 0, json_value_type(F.lit("string"))),
     ]
     seen = F.array_compact(F.array(*kinds))
     type_ = F.when(F.size(seen) == 1, seen[0]).otherwise(F.lit(STRING))

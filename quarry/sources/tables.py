@@ -90,6 +90,14 @@ def wanted_ids(id_lines: DataFrame) -> DataFrame:
     return ids.where(F.col("id") != "").distinct()
 
 
+def union_id_sets(*id_sets: DataFrame) -> DataFrame:
+    """Distinct union of several ``id`` frames (for example one per list file or source)."""
+    out = id_sets[0].select("id")
+    for more in id_sets[1:]:
+        out = out.unionByName(more.select("id"))
+    return out.distinct()
+
+
 def load_wanted_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct wanted ids of both lists: ``list`` (business or user) and ``id``."""
     frames = [

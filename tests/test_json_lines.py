@@ -151,3 +151,20 @@ def test_extract_id_skips_unfit_values(spark):
     lines = ['{"user_id":" u1","x":{"user_id":"u-2"}}', '{"user_id":7}', '{"user_id":"ü"}', '{"user_id":"a.b"}']
     got = [r[0] for r in _frame(spark, lines).select(extract_id(F.col("value"), "user_id")).collect()]
     assert got == ["u-2", None, None, None]
+
+
+def test_id_joins_split_lines_exactly(spark):
+    from quarry.operators.routing import anti_join_ids, key_by_id, project_values, semi_join_ids
+    from quarry.sources.tables import union_id_sets
+
+    lines = spark.createDataFrame(
+        [('{"user_id":"u1"}',), ('{"user_id":"u1"}',), ('{"user_id":"U1"}',), ('{"user_id":"u2"}',), ("{}",)], "value string"
+    )
+    keyed = key_by_id(lines, "user_id").where(F.col("id").isNotNull())
+    ids = union_id_sets(spark.createDataFrame([("u1",), ("u3",)], "id string"), spark.createDataFrame([("u1",)], "id string"))
+    kept = sorted(r.value for r in project_values(semi_join_ids(keyed, ids)).collect())
+    left = sorted(r.value for r in project_values(anti_join_ids(keyed, ids)).collect())
+    assert kept == ['{"user_id":"u1"}', '{"user_id":"u1"}']
+    assert left == ['{"user_id":"U1"}', '{"user_id":"u2"}']
+    none = anti_join_ids(keyed, spark.createDataFrame([], "id string")).count()
+    assert none == keyed.count()
