@@ -204,3 +204,33 @@ def test_csv_records_and_merge_round_trip(spark, sf01, tmp_path):
     back = [r.record for r in read_csv_records(spark, merged, len(BUSINESS.names)).collect()]
     assert back.count(export.HEADER) == 1
     assert sorted(r for r in back if r != export.HEADER) == sorted(r.record for r in records.collect())
+
+
+def test_repeated_keys_and_escaped_nested_match_brute_force(spark, sf01):
+    got = {(r.dataset, r.src_file, r.line_no, r.key_name): (r.occurrences, r.last_value)
+           for r in lines.repeated_key_lines(spark, sf01).collect()}
+    want = {}
+    for dataset in ("business", "review", "user"):
+        for r in read_pandas(sf01, f"{dataset}_lines").itertuples():
+            if brute.parse(r.value) is None:
+                continue
+            raws = brute.raw_members(r.value)
+            names = [k for k, _ in raws]
+            for key in dict.fromkeys(names):
+                if names.count(key) > 1:
+                    want[(dataset, r.src_file, r.line_no, key)] = (names.count(key), [v for k, v in raws if k == key][-1])
+    assert got == want
+
+    nested = {(r.src_file, r.line_no): (r.attributes, r.hours) for r in lines.escape_nested_json(spark, sf01).collect()}
+    for r in read_pandas(sf01, "business_lines").itertuples():
+        ms = brute.members(r.value)
+        if ms is None:
+            assert (r.src_file, r.line_no) not in nested
+            continue
+
+        def render(m):
+            if m is None or m[1] in ("null", "number", "boolean"):
+                return None
+            return brute.escape_nested(m[2]) if m[1] in ("object", "array") else m[2]
+
+        assert nested[(r.src_file, r.line_no)] == (render(brute.last(ms, "attributes")), render(brute.last(ms, "hours")))
