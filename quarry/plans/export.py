@@ -3,7 +3,8 @@
 The export routes lines like the business ingest, except that the schema
 check only rejects keys outside the 14 business columns.  Two dialects:
 RFC 4180 (cells quoted when needed, the default) and the plain comma-joined
-text of the original tool (never quoted, absent keys shift later cells).
+text some consumers expect byte for byte (never quoted, absent keys
+shift later cells).
 Every written file starts with the header line.
 """
 

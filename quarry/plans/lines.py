@@ -140,7 +140,7 @@ def repeated_key_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the queries
+# Equivalent SQL (DuckDB, tables as views under their names) for the queries
 # above that need no JSON parsing; the tests compare the Spark results with it.
 
 ROUTE_BY_STATE_SQL = r"""

@@ -40,7 +40,7 @@ def _rows(df, cols=None):
         (lines.concat_lines, lines.CONCAT_LINES_SQL),
     ],
 )
-def test_queries_match_reference_sql(spark, sf01, query, sql):
+def test_queries_match_equivalent_sql(spark, sf01, query, sql):
     got = query(spark, sf01)
     want = _duck(sf01).execute(sql).df()
     assert _rows(got, list(want.columns)) == sorted(tuple(None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in want.itertuples(index=False))
