@@ -65,9 +65,10 @@ def with_members(lines: DataFrame, only_when: Column | None = None) -> DataFrame
 def _finish_route(pre_route: Column, schema: LoadSchema, unknown_only: bool) -> list[Column]:
     """Route columns once the pre-parse route (NULL when passed) is known."""
     breaches = schema_breaches(F.col("fields"), schema, unknown_only=unknown_only)
+    # A line Spark's reader cannot map (beyond its nesting or size limits) counts as invalid.
     route = (
         F.when(pre_route.isNotNull(), pre_route)
-        .when(~F.col("valid"), F.lit(INVALID))
+        .when(~F.col("valid") | F.col("fields").isNull(), F.lit(INVALID))
         .when(F.size(breaches) > 0, F.lit(SCHEMA_VIOLATION))
         .otherwise(F.lit(ACCEPTED))
     )
