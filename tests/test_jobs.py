@@ -8,12 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import routing
-from quarry.plans import current, graph, incremental, ingest, text_mining
+from quarry.plans import graph, incremental, ingest, text_mining
 from quarry.schemas import BUSINESS, REVIEW
 from quarry.sources.tables import read_id_lines, read_lines
 
-from tests.conftest import read_pandas
-
 
 def _edges(spark, pairs):
     return spark.createDataFrame(pairs, "src string, dst string")
