@@ -1,8 +1,8 @@
 """Routing of raw lines: every line gets exactly one route, the first that applies.
 
-A routed frame keeps the input columns and adds ``route``, ``members``
-(parsed top-level members in input order) and ``fields`` (key to last
-value), both only for lines that reach the JSON test.  The
+A routed frame keeps the input columns and adds ``valid``, ``route`` and
+``fields`` (each top-level key with its last value), the last only for lines
+that reach the JSON test.  The
 accepted rows and each reject output are filters over that one frame.
 
 State routing (business lines): ``undetermined`` (no state), ``non_us``,
@@ -52,14 +52,16 @@ def computed(frame: DataFrame) -> DataFrame:
 
 def with_members(lines: DataFrame, only_when: Column | None = None) -> DataFrame:
     """Add ``valid``, ``members`` and ``fields`` (NULL unless valid and ``only_when`` holds)."""
-    escaped = mark_escapes(F.col("value"))
-    valid = is_json_object(F.col("value"), escaped)
+    # The escaped text feeds both the validity test and the parse; as its own
+    # column it is computed once per line.
+    escaped = lines.withColumn("_escaped", mark_escapes(F.col("value")))
+    valid = is_json_object(F.col("value"), F.col("_escaped"))
     if only_when is not None:
         valid = F.when(only_when, valid).otherwise(F.lit(False))
-    parsed = lines.withColumn("valid", valid).withColumn(
-        "members", F.when(F.col("valid"), json_members(F.col("value"), mark_escapes(F.col("value"))))
+    parsed = escaped.withColumn("valid", valid).withColumn(
+        "members", F.when(F.col("valid"), json_members(F.col("value"), F.col("_escaped")))
     )
-    return computed(parsed.withColumn("fields", member_fields(F.col("members"))))
+    return computed(parsed.withColumn("fields", member_fields(F.col("members"))).drop("_escaped"))
 
 
 def _finish_route(pre_route: Column, schema: LoadSchema, unknown_only: bool) -> list[Column]:
@@ -91,7 +93,7 @@ def route_by_state(
     )
     pre_route = F.when(F.col("state_route") != "us", F.col("state_route"))
     parsed = with_members(pre, only_when=pre_route.isNull())
-    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only)).drop("state_route"))
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only)).drop("state_route", "members"))
 
 
 def key_by_id(lines: DataFrame, field: str) -> DataFrame:
@@ -132,7 +134,7 @@ def route_by_ids(lines: DataFrame, wanted_ids: DataFrame, field: str, schema: Lo
     marked = mark_wanted(lines, wanted_ids, field)
     pre_route = F.when(F.col("id").isNull(), F.lit(MISSING_KEY)).when(~F.col("wanted"), F.lit(NOT_WANTED))
     parsed = with_members(marked, only_when=pre_route.isNull())
-    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)))
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)).drop("members"))
 
 
 def route_by_id_presence(lines: DataFrame, field: str, schema: LoadSchema) -> DataFrame:
@@ -140,13 +142,15 @@ def route_by_id_presence(lines: DataFrame, field: str, schema: LoadSchema) -> Da
     keyed = lines.withColumn("id", extract_id(F.col("value"), field))
     pre_route = F.when(F.col("id").isNull(), F.lit(MISSING_KEY))
     parsed = with_members(keyed, only_when=pre_route.isNull())
-    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)))
+    return computed(parsed.select("*", *_finish_route(pre_route, schema, unknown_only=False)).drop("members"))
 
 
 def route_by_validity(lines: DataFrame, schema: LoadSchema) -> DataFrame:
     """Route lines by JSON validity and schema only (no key or state test)."""
     parsed = with_members(lines)
-    return computed(parsed.select("*", *_finish_route(F.lit(None).cast("string"), schema, unknown_only=False)))
+    return computed(
+        parsed.select("*", *_finish_route(F.lit(None).cast("string"), schema, unknown_only=False)).drop("members")
+    )
 
 
 def accepted_rows(routed: DataFrame, schema: LoadSchema, keep: tuple[str, ...] = ()) -> DataFrame:
