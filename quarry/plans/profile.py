@@ -41,9 +41,9 @@ def key_profile(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("present"),
         *[F.count_if(F.col("m.kind") == k).alias(c) for k, c in _KIND_COLUMNS.items()],
     )
-    # A global aggregate is exactly one row, so broadcasting it is bounded.
-    totals = with_validity(lines).agg(F.count_if("valid").alias("valid_lines")).withColumn("_one", F.lit(1))
-    return counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), on="_one", how="left").drop("_one")
+    # One number for the whole dataset, evaluated once as a scalar subquery.
+    valid_lines = with_validity(lines).agg(F.count_if("valid")).scalar()
+    return counts.withColumn("valid_lines", valid_lines)
 
 
 def typed_profile(profile: DataFrame) -> DataFrame:
