@@ -366,11 +366,18 @@ def wanted_ids_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per business (HyperLogLog++, about 1% relative error)."""
-    return _reviews(spark, base_dir).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).alias("reviewers")
-    )
+def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct reviewers per business, counted exactly in two cheap aggregation steps.
+
+    The distinct (business_id, user_id) pairs are found first, shuffled by
+    both ids, so the hot business is spread over many tasks; a count per
+    business then combines map-side.  This is exact (so within any error
+    bound) and keeps no per-business sketch: with many businesses holding a
+    few reviews each, fixed-size HyperLogLog buffers per business would cost
+    more than the pairs themselves.
+    """
+    pairs = _reviews(spark, base_dir).select("business_id", "user_id").distinct()
+    return pairs.groupBy("business_id").agg(F.count("user_id").alias("reviewers"))
 
 
 def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

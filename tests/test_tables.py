@@ -234,3 +234,19 @@ def test_repeated_keys_and_escaped_nested_match_brute_force(spark, sf01):
             return brute.escape_nested(m[2]) if m[1] in ("object", "array") else m[2]
 
         assert nested[(r.src_file, r.line_no)] == (render(brute.last(ms, "attributes")), render(brute.last(ms, "hours")))
+
+
+def test_reviewer_counts_and_length_quantiles(spark, sf01):
+    rev = current.upsert_reviews_latest(spark, sf01).toPandas()
+    exact = rev.groupby("business_id").user_id.nunique().to_dict()
+    got = {r.business_id: r.reviewers for r in reports.approx_distinct_reviewers_per_business(spark, sf01).collect()}
+    assert got == exact
+
+    lengths = rev.assign(n=rev.text.map(len))
+    for r in reports.approx_review_length_quantiles(spark, sf01).collect():
+        group = sorted(lengths[lengths.stars == r.stars].n)
+        assert r.reviews == len(group)
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = q * len(group)
+            ranks = [i + 1 for i, v in enumerate(group) if v == value]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(group) + 1
