@@ -250,3 +250,74 @@ def test_reviewer_counts_and_length_quantiles(spark, sf01):
             target = q * len(group)
             ranks = [i + 1 for i, v in enumerate(group) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(group) + 1
+
+
+def test_more_reports_match_pandas(spark, sf01):
+    rev = current.upsert_reviews_latest(spark, sf01).toPandas()
+    users = current.upsert_users_latest(spark, sf01).toPandas()
+
+    months = rev[rev.date.str.match(r"^\d{4}-(0[1-9]|1[0-2])-", na=False)].assign(month=lambda d: d.date.str[:7])
+    want = {m: (len(g), g.stars.mean(), g.user_id.nunique()) for m, g in months.groupby("month")}
+    got = {r.month: (r.reviews, r.avg_stars, r.reviewers) for r in reports.monthly_review_volume(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[m][0] == want[m][0] and abs(got[m][1] - want[m][1]) < 1e-9 and got[m][2] == want[m][2] for m in want)
+
+    years = Counter()
+    for e in users.elite:
+        years.update({int(p.strip()) for p in (e or "").split(",") if re.fullmatch(r"[0-9]{4}", p.strip())})
+    assert {r.year: r.users for r in reports.elite_users_by_year(spark, sf01).collect()} == dict(years)
+
+    words = defaultdict(Counter)
+    for s, t in zip(rev.stars, rev.text):
+        words[s].update(w.lower() for w in re.findall(r"[^\W_]+", t))
+    got = {(r.stars, r.rank): (r.word, r.occurrences) for r in reports.top_words_by_stars(spark, sf01).collect()}
+    for s, c in words.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+        assert [got[(s, i + 1)] for i in range(len(ranked))] == ranked
+
+    stamp = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", re.A)
+
+    def real(d):
+        try:
+            return bool(stamp.match(d)) and pd.Timestamp(d).strftime("%Y-%m-%d %H:%M:%S") == d
+        except ValueError:
+            return False
+
+    firsts = rev[rev.date.map(real)].sort_values(["date", "review_id"]).groupby("user_id").head(1)
+    want = {r.user_id: (r.review_id, r.business_id, r.date, r.stars) for r in firsts.itertuples()}
+    got = {r.user_id: (r.review_id, r.business_id, r.date, r.stars) for r in reports.user_first_review(spark, sf01).collect()}
+    assert got == want
+
+
+def test_hours_and_id_file_report_match_brute_force(spark, sf01):
+    pdf = read_pandas(sf01, "business_lines").sort_values(["file_time", "src_file", "line_no"])
+    required = {c.name for c in BUSINESS.columns if c.required}
+    latest = {}
+    for r in pdf.itertuples():
+        if brute.business_route(r.value, _columns(BUSINESS), required) == "accepted":
+            ms = brute.members(r.value)
+            latest[brute.as_string(brute.last(ms, "business_id"))] = brute.last(ms, "hours")
+    want = {}
+    for bid, hours in latest.items():
+        if hours is None or hours[1] != "object":
+            continue
+        obj = dict(brute.parse(hours[2]))
+        for day, span in obj.items():
+            m = re.fullmatch(r"([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})", span) if isinstance(span, str) else None
+            if m and int(m[1]) <= 23 and int(m[2]) <= 59 and int(m[3]) <= 23 and int(m[4]) <= 59:
+                want[(bid, day)] = (f"{int(m[1]):02d}:{int(m[2]):02d}", f"{int(m[3]):02d}:{int(m[4]):02d}")
+    got = {(r.business_id, r.day): (r.open, r.close) for r in reports.business_hours_by_day(spark, sf01).collect()}
+    assert got == want
+
+    report = {r.src_file: r for r in reports.id_file_report(spark, sf01).collect()}
+    for list_name, field in (("business", "business_id"), ("user", "user_id")):
+        ids = read_pandas(sf01, f"{list_name}_id_files")
+        seen = {brute.id_of(v, field) for v in read_pandas(sf01, f"{list_name}_lines").value} - {None}
+        for src, g in ids.groupby("src_file"):
+            entries = [brute.id_entry(v) for v in g.value]
+            distinct = {e for e in entries if e}
+            row = report[src]
+            assert (row.list, row.lines, row.blank, row.distinct_ids, row.matched) == (
+                list_name, len(entries), sum(1 for e in entries if e == ""), len(distinct), len(distinct & seen)
+            )
+            assert row.spaced == sum(1 for e in entries if e != e.strip(" \t\n\r\f\v"))
