@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from quarry.plans import current, export, lines, profile, reports
+from quarry.plans import current, export, ingest, lines, profile, reports
 from quarry.schemas import BUSINESS, REVIEW, USER
 
 from tests import brute
@@ -321,3 +321,53 @@ def test_hours_and_id_file_report_match_brute_force(spark, sf01):
                 list_name, len(entries), sum(1 for e in entries if e == ""), len(distinct), len(distinct & seen)
             )
             assert row.spaced == sum(1 for e in entries if e != e.strip(" \t\n\r\f\v"))
+
+
+def test_join_reports_match_pandas(spark, sf01):
+    biz = current.upsert_business_latest(spark, sf01).toPandas().assign(state=lambda d: d.state.str.upper())
+    rev = current.upsert_reviews_latest(spark, sf01).toPandas()
+    users = current.upsert_users_latest(spark, sf01).toPandas()
+    b = biz.set_index("business_id")
+    u = users.set_index("user_id")
+
+    facts = {r.review_id: (r.business_name, r.state, r.user_name) for r in reports.review_facts(spark, sf01).collect()}
+    assert facts == {
+        r.review_id: (
+            b.name.get(r.business_id), b.state.get(r.business_id), u.name.get(r.user_id)
+        )
+        for r in rev.itertuples()
+    }
+
+    joined = rev[rev.business_id.isin(b.index)].assign(state=lambda d: d.business_id.map(b.state))
+    want = {s: (len(g), g.stars.mean(), g.business_id.nunique(), g.user_id.nunique()) for s, g in joined.groupby("state")}
+    got = {r.state: (r.reviews, r.avg_stars, r.businesses, r.reviewers) for r in reports.review_stats_by_state(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[s][0] == want[s][0] and abs(got[s][1] - want[s][1]) < 1e-9 and got[s][2:] == want[s][2:] for s in want)
+
+    counts = rev.groupby("business_id").size()
+    mismatch = {bid: (row.review_count, int(counts.get(bid, 0))) for bid, row in b.iterrows() if row.review_count != counts.get(bid, 0)}
+    got = {r.business_id: (r.declared, r.loaded_reviews) for r in reports.review_count_mismatch(spark, sf01).collect()}
+    assert got == mismatch
+
+    ranked = biz.assign(reviews=biz.business_id.map(counts).fillna(0).astype(int))
+    want = {}
+    for state, g in ranked.groupby("state"):
+        top = sorted(g.itertuples(), key=lambda r: (-r.reviews, r.business_id.encode()))[:10]
+        want.update({(state, i + 1): (r.business_id, r.reviews) for i, r in enumerate(top)})
+    got = {(r.state, r.rank): (r.business_id, r.reviews) for r in reports.top_businesses_per_state(spark, sf01).collect()}
+    assert got == want
+
+    per_user = rev.groupby("user_id").agg(n=("review_id", "count"), avg=("stars", "mean"))
+    want = set()
+    for uid, row in u.iterrows():
+        n = int(per_user.n.get(uid, 0))
+        avg = per_user.avg.get(uid)
+        if row.review_count != n or (n > 0 and abs(row.average_stars - avg) > 0.5):
+            want.add(uid)
+    assert {r.user_id for r in reports.user_review_count_mismatch(spark, sf01).collect()} == want
+
+    wanted = {brute.id_entry(v) for v in read_pandas(sf01, "business_id_files").value} - {""}
+    loaded = {r.business_id for r in ingest.ingest_reviews(spark, sf01).collect()}
+    seen = Counter(brute.id_of(v, "business_id") for v in read_pandas(sf01, "review_lines").value)
+    want = {i: seen.get(i, 0) for i in wanted - loaded}
+    assert {r.id: r.seen_lines for r in reports.wanted_ids_unmatched(spark, sf01).collect()} == want
