@@ -371,3 +371,55 @@ def test_join_reports_match_pandas(spark, sf01):
     seen = Counter(brute.id_of(v, "business_id") for v in read_pandas(sf01, "review_lines").value)
     want = {i: seen.get(i, 0) for i in wanted - loaded}
     assert {r.id: r.seen_lines for r in reports.wanted_ids_unmatched(spark, sf01).collect()} == want
+
+
+def test_chains_orphans_and_versions_match_brute_force(spark, sf01):
+    users_want = _latest(
+        read_pandas(sf01, "user_lines"),
+        USER,
+        "user_id",
+        lambda value, ms: brute.id_of(value, "user_id") is not None
+        and not brute.breaches(ms, _columns(USER), set(USER.names)),
+    )
+    assert {r.user_id: tuple(r) for r in current.upsert_users_latest(spark, sf01).collect()} == users_want
+
+    required = {c.name for c in BUSINESS.columns if c.required}
+    biz_lines = read_pandas(sf01, "business_lines")
+    accepted_ids = {
+        brute.as_string(brute.last(brute.members(v), "business_id"))
+        for v in biz_lines.value
+        if brute.business_route(v, _columns(BUSINESS), required) == "accepted"
+    }
+    want = Counter()
+    for v in read_pandas(sf01, "review_lines").value:
+        if brute.id_route(v, "business_id", accepted_ids, _columns(REVIEW), set(REVIEW.names)) == "accepted":
+            want[brute.typed_row(brute.members(v), _columns(REVIEW))] += 1
+    assert Counter(tuple(r) for r in ingest.ingest_us_reviews(spark, sf01).collect()) == want
+
+    known_business = {
+        brute.as_string(brute.last(ms, "business_id"))
+        for ms in map(brute.members, biz_lines.value)
+        if ms is not None and not brute.breaches(ms, _columns(BUSINESS), required)
+    }
+    rev = current.upsert_reviews_latest(spark, sf01).toPandas()
+    want = {
+        r.review_id: (r.business_id not in known_business, r.user_id not in users_want)
+        for r in rev.itertuples()
+        if r.business_id not in known_business or r.user_id not in users_want
+    }
+    got = {r.review_id: (r.missing_business, r.missing_user) for r in reports.orphan_reviews(spark, sf01).collect()}
+    assert got == want
+
+    versions = Counter()
+    first = {}
+    for r in read_pandas(sf01, "review_lines").sort_values(["file_time", "src_file", "line_no"]).itertuples():
+        ms = brute.members(r.value)
+        if ms is None or brute.breaches(ms, _columns(REVIEW), set(REVIEW.names)):
+            continue
+        row = brute.typed_row(ms, _columns(REVIEW))
+        if row[0] == "":
+            continue
+        versions[row] += 1
+        first.setdefault(row, r.src_file)
+    got = {tuple(r)[:9]: (r.copies, r.first_file) for r in current.dedupe_review_lines(spark, sf01).collect()}
+    assert got == {row: (n, first[row]) for row, n in versions.items()}
