@@ -17,7 +17,9 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quarry", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -26,7 +28,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in JOB_CONF.items():
+    for key, value in {**JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

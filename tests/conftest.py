@@ -1,4 +1,6 @@
 import os
+import tempfile
+
 import pandas as pd
 import pytest
 
@@ -11,7 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=4, shuffle_partitions=4)
+    warehouse = tempfile.mkdtemp(prefix="quarry-test-warehouse-")
+    return local_session(cores=4, shuffle_partitions=4, conf={"spark.sql.warehouse.dir": warehouse})
 
 
 @pytest.fixture(scope="session")
