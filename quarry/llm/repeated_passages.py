@@ -187,8 +187,8 @@ def requests(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     )
 
 
-def settle(table: pa.Table) -> pa.Table:
-    """Repeated windows of one bucket as runs of window starts, one row per text."""
+def settle(table: pa.Table, buckets: int) -> pa.Table:
+    """Repeated windows of one bucket as runs of window starts, cut by bucket of texts."""
     entries = np.concatenate([np.frombuffer(x, ENTRY) for x in table["asked"].to_pylist()])
     entries, same = groups_of_equals(entries)
     found = entries[np.append(same, False) | np.insert(same, 0, False)]
@@ -196,14 +196,24 @@ def settle(table: pa.Table) -> pa.Table:
     found = found[np.lexsort([found["word"], found["text"]])]
     known = [np.frombuffer(x, SPAN) for x in table["known"].to_pylist()]
     spans = np.concatenate([spans_of(found["text"], found["word"]), *known])
+    home = spans["text"] % np.uint64(buckets)
+    order = np.argsort(home, kind="stable")
+    spans, cuts = spans[order], np.searchsorted(home[order], np.arange(buckets + 1, dtype=np.uint64))
+    filled = [b for b in range(buckets) if cuts[b + 1] > cuts[b]]
+    parts = [spans[cuts[b] : cuts[b + 1]].tobytes() for b in filled]
+    return pa.table({"home": pa.array(filled, pa.int64()), "spans": pa.array(parts, pa.binary())})
+
+
+def gather(table: pa.Table) -> pa.Table:
+    """All runs of each text in one bucket of texts."""
+    spans = np.concatenate([np.frombuffer(x, SPAN) for x in table["spans"].to_pylist()])
     spans = spans[np.argsort(spans["text"], kind="stable")]
-    edges = np.flatnonzero(np.diff(spans["text"])) + 1 if len(spans) else []
-    first = np.concatenate([[0], edges, [len(spans)]]).astype(int) if len(spans) else np.zeros(1, int)
-    pairs = np.stack([spans["start"], spans["stop"]], axis=1).astype("<u4")
+    edges = np.concatenate([[0], np.flatnonzero(spans["text"][1:] != spans["text"][:-1]) + 1, [len(spans)]])
+    pairs = np.stack([spans["start"], spans["stop"]], axis=1)
     return pa.table(
         {
-            "text_key": pa.array(spans["text"][first[:-1]].view(np.int64)),
-            "spans": pa.array([pairs[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary()),
+            "text_key": pa.array(spans["text"][edges[:-1]].view(np.int64)),
+            "spans": pa.array([pairs[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
         }
     )
 
@@ -211,8 +221,8 @@ def settle(table: pa.Table) -> pa.Table:
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """``text_key, spans`` of the texts that hold repeated windows.
 
-    ``keyed`` has a text and a 64-bit key for each document.  ``spans`` is an
-    array of binaries with the first and the last start (exclusive) of each run.
+    ``keyed`` has a text and a 64-bit key for each document.  ``spans`` holds
+    the first and the last window start (exclusive) of each run.
     """
     spark = keyed.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_anchor_sketch(keyed.select(keyed.columns[0])))
@@ -243,8 +253,8 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
             yield requests(np.concatenate(held), buckets)
 
     asked = keyed.mapInArrow(ask, "bucket long, asked binary, known binary")
-    answers = asked.groupBy("bucket").applyInArrow(settle, "text_key long, spans binary")
-    return answers.groupBy("text_key").agg(F.collect_list("spans").alias("spans"))
+    answers = asked.groupBy("bucket").applyInArrow(lambda table: settle(table, buckets), "home long, spans binary")
+    return answers.groupBy("home").applyInArrow(gather, "text_key long, spans binary")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -264,7 +274,7 @@ def without_spans(text: Column, spans: Column) -> Column:
                     a, b, first, last = *part.bounds[i : i + 2], *part.offsets[i : i + 2]
                     data, gone = part.data[first:last], np.zeros(b - a, bool)
                     if found := runs[part.first + i]:
-                        pairs = np.concatenate([np.frombuffer(run, "<u4").reshape(-1, 2) for run in found]).astype(int)
+                        pairs = np.frombuffer(found, "<u4").reshape(-1, 2).astype(int)
                         steps = np.bincount(pairs[:, 0], minlength=b - a + 1)
                         steps -= np.bincount(pairs[:, 1] + WINDOW - 1, minlength=b - a + 1)
                         gone = np.cumsum(steps)[: b - a] > 0
