@@ -33,11 +33,16 @@ def qualifying_rows(routed: DataFrame, schema: LoadSchema) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, schema: LoadSchema) -> DataFrame:
-    """One row per ``schema.key``: the row whose ``_position`` is greatest."""
-    payload = F.struct(POSITION, *[c for c in schema.names if c != schema.key])
+def latest_per_key(rows: DataFrame, schema: LoadSchema, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``schema.key``: the row whose ``_position`` is greatest.
+
+    ``columns`` names the ones needed besides the key (all by default).  Only
+    these are shuffled: Spark cannot leave fields out of the packed row itself.
+    """
+    names = [c for c in schema.names if c == schema.key or columns is None or c in columns]
+    payload = F.struct(POSITION, *[c for c in names if c != schema.key])
     latest = rows.groupBy(schema.key).agg(F.max_by(payload, F.col(POSITION)).alias("_row"))
-    return latest.select(schema.key, "_row.*").select(POSITION, *schema.names)
+    return latest.select(schema.key, "_row.*").select(POSITION, *names)
 
 
 def business_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,19 +62,19 @@ def review_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return qualifying_rows(routed, REVIEW).where(F.col("review_id") != "")
 
 
-def upsert_business_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_business_latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current business table: one row per business_id from its last accepted line."""
-    return latest_per_key(business_rows(spark, base_dir), BUSINESS).drop(POSITION)
+    return latest_per_key(business_rows(spark, base_dir), BUSINESS, columns).drop(POSITION)
 
 
-def upsert_users_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_users_latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current user table: one row per user_id from its last qualifying line."""
-    return latest_per_key(user_rows(spark, base_dir), USER).drop(POSITION)
+    return latest_per_key(user_rows(spark, base_dir), USER, columns).drop(POSITION)
 
 
-def upsert_reviews_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_reviews_latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Current review table: one row per review_id from its last qualifying line."""
-    return latest_per_key(review_rows(spark, base_dir), REVIEW).drop(POSITION)
+    return latest_per_key(review_rows(spark, base_dir), REVIEW, columns).drop(POSITION)
 
 
 def dedupe_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import components
 from quarry.plans import current
 from quarry.plans.reports import friend_edges
 from quarry.session import checkpoint_dir
@@ -30,39 +31,16 @@ def _nodes(users: DataFrame, edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``node, component``: the smallest node id reachable from each node.
-
-    Each round, every node takes the smallest label among its own and its
-    neighbours' (min-label propagation over undirected edges); the rounds
-    needed follow the graph's diameter.  One action per round stores the
-    new labels and counts the nodes whose label fell; none means done.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = undirected.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offers = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")
-        )
-        mine = labels.select("node", "label", F.col("label").alias("own"))
-        step = mine.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), (F.min("label") < F.max("own")).alias("fell")
-        )
-        new = step.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
-        fell = new.agg(F.count_if("fell")).first()[0]
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if fell == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component``: the smallest node id reachable from each node."""
+    linked = components.connected_components(edges.select("src", "dst"))
+    return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def friend_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Nodes and directed friend edges of the loaded profiles, computed once and checkpointed."""
     checkpoint_dir(spark)
-    users = current.upsert_users_latest(spark, base_dir).select("user_id", "friends").checkpoint()
+    users = current.upsert_users_latest(spark, base_dir, ("friends",)).select("user_id", "friends").checkpoint()
     edges = friend_edges(users).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")).checkpoint()
     return _nodes(users, edges).checkpoint(), edges
 

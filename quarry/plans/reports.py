@@ -20,7 +20,7 @@ from quarry.plans.ingest import ingest_reviews
 from quarry.schemas import BUSINESS
 from quarry.sources.tables import load_wanted_ids, read_id_lines, read_lines, wanted_ids
 
-WELL_FORMED_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WELL_FORMED_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -44,12 +44,12 @@ def _businesses(spark, base_dir):
     return current.upsert_business_latest(spark, base_dir).withColumn("state", F.upper("state"))
 
 
-def _reviews(spark, base_dir):
-    return current.upsert_reviews_latest(spark, base_dir)
+def _reviews(spark, base_dir, *columns):
+    return current.upsert_reviews_latest(spark, base_dir, columns)
 
 
-def _users(spark, base_dir):
-    return current.upsert_users_latest(spark, base_dir)
+def _users(spark, base_dir, *columns):
+    return current.upsert_users_latest(spark, base_dir, columns)
 
 
 def _split_list(text: Column, drop: tuple[str, ...] = ("",)) -> Column:
@@ -72,7 +72,7 @@ def _review_counts(reviews: DataFrame) -> DataFrame:
 
 def review_stats_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business: distinct loaded reviews, mean stars and the range of date texts."""
-    return _reviews(spark, base_dir).groupBy("business_id").agg(
+    return _reviews(spark, base_dir, "business_id", "stars", "date").groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
         F.min("date").alias("first_date"),
@@ -82,7 +82,7 @@ def review_stats_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_count_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Businesses whose declared review_count differs from their loaded reviews."""
-    counts = _review_counts(_reviews(spark, base_dir))
+    counts = _review_counts(_reviews(spark, base_dir, "business_id"))
     joined = _businesses(spark, base_dir).join(counts, "business_id", "left")
     loaded = F.coalesce(F.col("reviews"), F.lit(0)).cast("long")
     return joined.select(
@@ -95,7 +95,7 @@ def review_count_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews, mean stars and distinct reviewers per calendar month of the review date."""
-    reviews = _reviews(spark, base_dir).where(F.col("date").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])-"))
+    reviews = _reviews(spark, base_dir, "date", "stars", "user_id").where(F.col("date").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])-"))
     return reviews.groupBy(F.substring("date", 1, 7).alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
@@ -105,7 +105,7 @@ def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_businesses_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most reviewed businesses of each state (ties by business_id)."""
-    counts = _review_counts(_reviews(spark, base_dir))
+    counts = _review_counts(_reviews(spark, base_dir, "business_id"))
     rows = _businesses(spark, base_dir).join(counts, "business_id", "left").select(
         "state", "business_id", "name", F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews")
     )
@@ -115,7 +115,7 @@ def top_businesses_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 users with the most loaded reviews (ties by user_id), with businesses reviewed."""
-    per_user = _reviews(spark, base_dir).groupBy("user_id").agg(
+    per_user = _reviews(spark, base_dir, "user_id", "business_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.count_distinct("business_id").alias("businesses")
     )
     top = per_user.orderBy(F.desc("reviews"), F.asc("user_id")).limit(100)
@@ -131,8 +131,8 @@ def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def elite_users_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct users with elite status per year (four-digit parts of the elite list)."""
-    years = F.filter(_split_list(F.col("elite")), lambda p: p.rlike(r"^[0-9]{4}$"))
-    rows = _users(spark, base_dir).select("user_id", F.explode(years).alias("year"))
+    years = F.filter(_split_list(F.col("elite")), lambda p: p.rlike(r"^[0-9]{4}\z"))
+    rows = _users(spark, base_dir, "elite").select("user_id", F.explode(years).alias("year"))
     return rows.groupBy(F.col("year").cast("int").alias("year")).agg(F.count_distinct("user_id").alias("users"))
 
 
@@ -143,7 +143,7 @@ def friend_edges(users: DataFrame) -> DataFrame:
 
 def friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per loaded user: distinct friends listed, and how many of them have a loaded profile."""
-    users = _users(spark, base_dir)
+    users = _users(spark, base_dir, "friends")
     known = users.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known"))
     edges = friend_edges(users).join(known, "friend_id", "left")
     per_user = edges.groupBy("user_id").agg(
@@ -158,7 +158,7 @@ def friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reciprocal_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unordered pairs of loaded users who list each other (an aggregate, not a self-join)."""
-    edges = friend_edges(_users(spark, base_dir)).where(F.col("user_id") != F.col("friend_id"))
+    edges = friend_edges(_users(spark, base_dir, "friends")).where(F.col("user_id") != F.col("friend_id"))
     pairs = edges.select(
         F.least("user_id", "friend_id").alias("user_a"),
         F.greatest("user_id", "friend_id").alias("user_b"),
@@ -173,8 +173,8 @@ def review_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     businesses = _businesses(spark, base_dir).select(
         "business_id", F.col("name").alias("business_name"), "city", "state"
     )
-    users = _users(spark, base_dir).select("user_id", F.col("name").alias("user_name"))
-    reviews = _reviews(spark, base_dir).select("review_id", "business_id", "user_id", "stars", "date")
+    users = _users(spark, base_dir, "name").select("user_id", F.col("name").alias("user_name"))
+    reviews = _reviews(spark, base_dir, "business_id", "user_id", "stars", "date").select("review_id", "business_id", "user_id", "stars", "date")
     joined = reviews.join(businesses, "business_id", "left").join(users, "user_id", "left")
     return joined.select(
         "review_id", "business_id", "user_id", "stars", "date", "business_name", "city", "state", "user_name"
@@ -194,10 +194,10 @@ def review_stats_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_review_count_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose declared review_count or average_stars disagree with their loaded reviews."""
-    per_user = _reviews(spark, base_dir).groupBy("user_id").agg(
+    per_user = _reviews(spark, base_dir, "user_id", "stars").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("loaded_reviews"), F.avg("stars").alias("loaded_avg")
     )
-    joined = _users(spark, base_dir).join(per_user, "user_id", "left").select(
+    joined = _users(spark, base_dir, "review_count", "average_stars").join(per_user, "user_id", "left").select(
         "user_id",
         "review_count",
         F.coalesce(F.col("loaded_reviews"), F.lit(0)).cast("long").alias("loaded_reviews"),
@@ -218,7 +218,7 @@ def orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("has_business", F.lit(True))
     )
     known_user = _users(spark, base_dir).select("user_id").withColumn("has_user", F.lit(True))
-    reviews = _reviews(spark, base_dir).select("review_id", "business_id", "user_id")
+    reviews = _reviews(spark, base_dir, "business_id", "user_id").select("review_id", "business_id", "user_id")
     joined = reviews.join(known_business, "business_id", "left").join(known_user, "user_id", "left")
     return joined.select(
         "review_id",
@@ -267,12 +267,13 @@ def id_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    # Lower-casing first could split a word: a capital dotted I becomes two characters.
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower)
 
 
 def top_words_by_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 most frequent words (runs of Unicode letters or digits) per star rating."""
-    words = _reviews(spark, base_dir).select("stars", F.explode(_words(F.col("text"))).alias("word"))
+    words = _reviews(spark, base_dir, "stars", "text").select("stars", F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy("stars", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_n_per_group(counts, ["stars"], [F.desc("occurrences"), F.asc("word")], 20)
     return ranked.select("stars", F.col("rank").cast("int"), "word", "occurrences")
@@ -302,12 +303,12 @@ def well_formed_timestamp(text: Column) -> Column:
 
 def bad_review_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded reviews whose date text is not a well-formed, real timestamp."""
-    return _reviews(spark, base_dir).where(~well_formed_timestamp(F.col("date"))).select("review_id", "date")
+    return _reviews(spark, base_dir, "date").where(~well_formed_timestamp(F.col("date"))).select("review_id", "date")
 
 
 def user_first_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's earliest loaded review with a well-formed date (ties by review_id)."""
-    reviews = _reviews(spark, base_dir).where(well_formed_timestamp(F.col("date")))
+    reviews = _reviews(spark, base_dir, "business_id", "user_id", "date", "stars").where(well_formed_timestamp(F.col("date")))
     first = reviews.groupBy("user_id").agg(
         F.min_by(F.struct("review_id", "business_id", "date", "stars"), F.struct("date", "review_id")).alias("r")
     )
@@ -333,7 +334,7 @@ def business_hours_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     days = latest.select("business_id", F.explode(last_entries).alias("e")).select(
         "business_id", F.col("e.key").alias("day"), F.col("e.value").alias("span")
     )
-    pattern = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
     parts = [F.regexp_extract("span", pattern, i).cast("int") for i in range(1, 5)]
     ok = (
         F.col("span").rlike(pattern)
@@ -376,13 +377,13 @@ def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str) -
     few reviews each, fixed-size HyperLogLog buffers per business would cost
     more than the pairs themselves.
     """
-    pairs = _reviews(spark, base_dir).select("business_id", "user_id").distinct()
+    pairs = _reviews(spark, base_dir, "business_id", "user_id").select("business_id", "user_id").distinct()
     return pairs.groupBy("business_id").agg(F.count("user_id").alias("reviewers"))
 
 
 def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of text length (code points) per stars value."""
-    lengths = _reviews(spark, base_dir).select("stars", F.char_length("text").alias("length"))
+    lengths = _reviews(spark, base_dir, "stars", "text").select("stars", F.char_length("text").alias("length"))
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], 10000)
     return lengths.groupBy("stars").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q")).select(
         "stars",
