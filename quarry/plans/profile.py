@@ -11,7 +11,7 @@ left out (and counted), never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.json import json_value_type
@@ -30,20 +30,23 @@ _KIND_COLUMNS = {
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
-    """Per top-level key of valid lines: lines holding it, per JSON kind, and the valid line count.
+    """Per top-level key of valid lines: lines holding it, per JSON kind, and the line counts.
 
-    Members are parsed once, for the key counts; the valid line count comes
-    from the validity test alone, which is the cheap part of the parse.
+    One pass: every line adds an entry without a name, which counts the line
+    itself as valid or not, so a sample's key counts and line counts agree.
     """
-    parsed = with_members(lines).where(F.col("valid")).select("fields")
-    entries = parsed.select(F.explode("fields").alias("name", "m"))
-    counts = entries.groupBy("name").agg(
+    named = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("name"), e["value"]["kind"].alias("kind")))
+    line = F.struct(F.lit(None).cast("string").alias("name"), F.when(F.col("valid"), "valid").otherwise("invalid").alias("kind"))
+    entries = F.concat(F.when(F.col("valid"), named).otherwise(F.array().cast("array<struct<name:string,kind:string>>")), F.array(line))
+    counts = with_members(lines).select(F.explode(entries).alias("e")).select("e.*").groupBy("name").agg(
         F.count(F.lit(1)).alias("present"),
-        *[F.count_if(F.col("m.kind") == k).alias(c) for k, c in _KIND_COLUMNS.items()],
+        *[F.count_if(F.col("kind") == k).alias(c) for k, c in _KIND_COLUMNS.items()],
+        F.count_if(F.col("kind") == "valid").alias("valid"),
+        F.count_if(F.col("kind") == "invalid").alias("invalid"),
     )
-    # One number for the whole dataset, evaluated once as a scalar subquery.
-    valid_lines = with_validity(lines).agg(F.count_if("valid")).scalar()
-    return counts.withColumn("valid_lines", valid_lines)
+    everything = Window.partitionBy()  # one row per key
+    lines_of = {f"{kind}_lines": F.max(kind).over(everything) for kind in ("valid", "invalid")}
+    return counts.withColumns(lines_of).where(F.col("name").isNotNull()).drop("valid", "invalid")
 
 
 def typed_profile(profile: DataFrame) -> DataFrame:
