@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +91,14 @@ def csv_header(schema: LoadSchema) -> str:
 
 
 def with_header_per_file(records: DataFrame, header: str, column: str = "record") -> DataFrame:
-    """Prefix the header line to the first record of every partition.
+    """Put the header line before the records of every partition, empty ones included.
 
-    Each partition becomes one output file, so every file starts with the
-    header.  ``monotonically_increasing_id`` keeps the record number within
-    the partition in its lower 33 bits, which is zero for the first record.
+    Each partition becomes one output file, so every file starts with the header.
     """
-    first = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
-    return records.select(
-        F.when(first, F.concat(F.lit(header + "\n"), F.col(column))).otherwise(F.col(column)).alias(column)
-    )
+
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], names=[column])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, names=[column])
+
+    return records.select(column).mapInArrow(headed, f"{column} string")
