@@ -23,22 +23,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
+def read_lines(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
+    """Raw lines of ``business``, ``review`` or ``user``.
 
-    A small table stored as one row group is read by one task; parsing JSON
-    is the expensive step, so such a scan is dealt round-robin to every core.
-    Large inputs already yield many splits and are left as they are.
+    A table stored as one row group is read by a single task.  Callers with such
+    tables can set ``quarry.read.partitions`` in the session to deal the lines to
+    that many tasks before they are parsed; by default lines stay where they are.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
-def read_lines(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
-    """Raw lines of ``business``, ``review`` or ``user``."""
-    return spread(read_table(spark, base_dir, LINE_TABLES[dataset]))
+    lines = read_table(spark, base_dir, LINE_TABLES[dataset])
+    partitions = spark.conf.get("quarry.read.partitions", None)
+    return lines.repartition(int(partitions)) if partitions else lines
 
 
 def read_id_lines(spark: SparkSession, base_dir: str, id_list: str) -> DataFrame:
