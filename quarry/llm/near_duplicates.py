@@ -38,6 +38,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
+#: Up to so many pairs, 32 bytes each, their ids are sent to the tasks.
+BROADCAST_PAIRS = 100_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -170,6 +172,9 @@ def bag_elements(text: Column) -> Column:
 
 def linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text ids whose bags overlap enough."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # later rounds ask for few texts: only their bags are moved
+        elements = elements.join(F.broadcast(asked), "text_id", "left_semi")
     sides = [elements.select(F.col("text_id").alias(side), F.col("elements").alias(f"in_{side}")) for side in ("a", "b")]
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
@@ -189,35 +194,34 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     shared = hits.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     hits = hits.join(shared, "band")
     reach = hits.groupBy("text_id").agg(F.sum("texts").alias("reach"))
-    hits = hits.join(reach, "text_id").select("band", "text_id", "reach").checkpoint()
+    # Every band member starts as a group of its own.
+    members = hits.join(reach, "text_id").select("band", "text_id", "reach", F.col("text_id").alias("group")).checkpoint()
 
-    chosen = sketches.join(hits.select("text_id").distinct(), "text_id").groupBy("text_id").agg(F.min("row_key").alias("row_key"))
+    chosen = sketches.join(members.select("text_id").distinct(), "text_id").groupBy("text_id").agg(F.min("row_key").alias("row_key"))
     texts = docs.join(chosen, "row_key").select("text_id", "text").dropDuplicates(["text_id"])
     elements = texts.select("text_id", bag_elements(F.col("text")).alias("elements")).persist(StorageLevel.DISK_ONLY)
 
-    links, groups, turn = None, None, 0
+    links, turn = members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0), 0
     while True:
-        members = hits.withColumn("group", F.col("text_id"))
-        if groups is not None:  # only bands that still hold several groups, led by another text
-            members = hits.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
         order = F.col("reach") if turn == 0 else F.xxhash64("text_id", F.lit(turn))
-        leaders = members.groupBy("band").agg(
-            F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id")).alias("top"),
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-        )
-        leaders = leaders.where("low != high").select("band", "top.*")
-        pairs = members.join(leaders, "band").where("group != led").select(
+        top = F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id"))
+        leaders = members.groupBy("band").agg(top.alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
+        # Bands whose texts are all in one group are done with.
+        members = members.join(leaders.where("low != high").select("band", "top.*"), "band").checkpoint()
+        pairs = members.where("group != led").select(
             F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")
         )
-        found = linked(pairs.distinct(), elements, similarity).checkpoint()
+        found = linked(pairs.distinct().checkpoint(), elements, similarity).checkpoint()
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).toDF("text_id", "group")
+        links = links.unionByName(found)
+        groups = connected_components(links).toDF("text_id", "joined")
+        members = members.join(groups, "text_id", "left").select(
+            "band", "text_id", "reach", F.coalesce("joined", "text_id").alias("group")
+        )
         turn += 1
     elements.unpersist()
-    return groups if groups is not None else hits.select("text_id", F.col("text_id").alias("group")).limit(0)
+    return connected_components(links).toDF("text_id", "group")
 
 
 def grouped(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
