@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import spare_names
+from quarry.llm.key_filter import key_filter
 from quarry.llm.words import TextSlice, mix, range_hashes, text_slices
 from quarry.operators.components import connected_components
 from quarry.session import checkpoint_dir
@@ -38,8 +39,6 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
-#: Up to so many pairs, 32 bytes each, their ids are sent to the tasks.
-BROADCAST_PAIRS = 100_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -172,10 +171,8 @@ def bag_elements(text: Column) -> Column:
 
 def linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text ids whose bags overlap enough."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:  # later rounds ask for few texts: only their bags are moved
-        elements = elements.join(F.broadcast(asked), "text_id", "left_semi")
-    sides = [elements.select(F.col("text_id").alias(side), F.col("elements").alias(f"in_{side}")) for side in ("a", "b")]
+    # Later rounds ask for few texts: only their bags are moved.
+    sides = [elements.where(key_filter(pairs.select(side))(F.col("text_id"))).select(F.col("text_id").alias(side), F.col("elements").alias(f"in_{side}")) for side in ("a", "b")]
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
         pairs.join(sides[0], "a")
@@ -198,10 +195,13 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     members = hits.join(reach, "text_id").select("band", "text_id", "reach", F.col("text_id").alias("group")).checkpoint()
 
     chosen = sketches.join(members.select("text_id").distinct(), "text_id").groupBy("text_id").agg(F.min("row_key").alias("row_key"))
-    texts = docs.join(chosen, "row_key").select("text_id", "text").dropDuplicates(["text_id"])
+    chosen = chosen.checkpoint()
+    candidates = docs.where(key_filter(chosen.select("row_key"))(F.col("row_key")))
+    texts = candidates.join(chosen, "row_key").dropDuplicates(["row_key", "text_id"])
     elements = texts.select("text_id", bag_elements(F.col("text")).alias("elements")).persist(StorageLevel.DISK_ONLY)
 
     links, turn = members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0), 0
+    compared = links
     while True:
         order = F.col("reach") if turn == 0 else F.xxhash64("text_id", F.lit(turn))
         top = F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id"))
@@ -211,10 +211,12 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
         pairs = members.where("group != led").select(
             F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")
         )
-        found = linked(pairs.distinct().checkpoint(), elements, similarity).checkpoint()
+        # Bands of two texts ask for the same pair in every round.
+        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        found = linked(pairs, elements, similarity).checkpoint()
         if found.isEmpty():
             break
-        links = links.unionByName(found)
+        links, compared = links.unionByName(found), compared.unionByName(pairs)
         groups = connected_components(links).toDF("text_id", "joined")
         members = members.join(groups, "text_id", "left").select(
             "band", "text_id", "reach", F.coalesce("joined", "text_id").alias("group")
@@ -244,11 +246,17 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the lowest id of every group, columns unchanged."""
     key, turn = spare_names(docs, "row_key", "turn")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = grouped(docs).groupBy("group").agg(first.alias(key)).select(key)
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(kept, key, "left_semi")
+    found = grouped(docs).checkpoint()
+    groups = found.groupBy("group").agg(first.alias("kept"), F.count("*").alias("rows")).where("rows > 1").checkpoint()
+    in_group = key_filter(found.join(groups, "group", "left_semi").select("row_key"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    # Documents that are alone stay where they are; only the others are moved.
+    alone = keyed.where(~in_group(F.col(key)))
+    dropped = found.join(groups, "group").where("row_key != kept").select(F.col("row_key").alias(key))
+    others = keyed.where(in_group(F.col(key))).join(dropped, key, "left_anti")
     # Repeated rows have one key and are told apart only here.
-    numbered = keyed.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(turn) == 1).select(*docs.columns)
+    numbered = others.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return alone.select(*docs.columns).unionByName(numbered.where(F.col(turn) == 1).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

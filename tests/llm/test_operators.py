@@ -21,6 +21,7 @@ from quarry.llm import (
     source_mixing,
     toxicity,
 )
+from quarry.llm.key_filter import key_filter
 from quarry.llm.words import WORD_PATTERN, text_slices
 
 WORD = re.compile(WORD_PATTERN)
@@ -170,3 +171,21 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeated(none)[0].count() == 0
     assert source_mixing.mix_sources(none).count() == 0
     assert compression_model.score_documents(none).count() == 0
+
+
+def test_key_filter_passes_every_key_and_few_others(spark):
+    keys = spark.range(0, 3000, 3).toDF("key")
+    passes = key_filter(keys)
+    found = {row["id"] for row in spark.range(3000).where(passes(F.col("id"))).collect()}
+    assert found >= set(range(0, 3000, 3)) and len(found) < 1010
+    assert spark.range(10).where(key_filter(keys.limit(0))(F.col("id"))).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = " ".join(f"word{i}" for i in range(80))
+    # Made-up rows: exact and near copies, a repeated row, a null and an empty text.
+    rows = [(1, words), (2, words), (3, words + " more"), (4, "something else"), (4, "something else"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.lit("x"))
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == [1, 4, 5, 6]
