@@ -186,14 +186,18 @@ def word_vectors(net: Net, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.01) -> Net:
     """Fit a network to whole texts; each epoch learns from the window that scores worst in each text."""
     random = np.random.default_rng(3)
-    hashes, rows, owners, text_of, byte_counts, words, seen = [], [], [], [], [], 0, 0
+    hashes, rows, owners, text_of, spellings, byte_shares, words, seen = [], [], [], [], [], [], 0, 0
     for part in text_slices(pa.array(texts, pa.string())):
         found_words, data, spans = word_inputs(part)
+        # Bytes are counted once for each distinct word.
+        spelling, example = np.unique(found_words, return_index=True)
+        spans = spans[example]
         lengths = spans[:, 1] - spans[:, 0]
         places = np.repeat(spans[:, 0] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         cell = np.repeat(np.arange(len(lengths)), lengths) * 256 + data[places]
         shares = np.bincount(cell, minlength=256 * len(lengths)).reshape(-1, 256) / lengths[:, None]
-        byte_counts.append(shares.astype(np.float32))
+        spellings.append(spelling)
+        byte_shares.append(shares.astype(np.float32))
         found, owner = window_rows(part.bounds)
         rows.append(np.where(found >= 0, found + words, -1))
         owners.append(owner + seen)
@@ -205,7 +209,9 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, rate: floa
     known, documents = np.unique(pairs, return_counts=True)
     net = new_net(known[documents >= KNOWN_FROM])
     ids = word_ids(net, hashes)
-    shares = np.concatenate(byte_counts)
+    spelling, example = np.unique(np.concatenate(spellings), return_index=True)
+    shares = np.vstack([np.concatenate(byte_shares)[example], np.zeros((1, 256), np.float32)])
+    spelled = np.append(np.searchsorted(spelling, hashes), len(spelling))  # the last one stands for no word
     labels = labels.astype(np.float32)
     first, second = ({name: np.zeros_like(value) for name, value in net.items()} for _ in range(2))
     step, batch = 0, min(128, max(8, len(labels) // BATCHES))
@@ -213,7 +219,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, rate: floa
         if epoch < 2:  # before the scores say anything, every window is taken for its text
             chosen = random.permutation(len(rows))[: 2 * len(labels)]
         else:
-            logits = window_logits(net, word_vectors(net, ids, shares @ net["byte"]), rows)
+            logits = window_logits(net, word_vectors(net, ids, (shares @ net["byte"])[spelled[:-1]]), rows)
             order = np.lexsort([-logits, owner])
             chosen = order[np.unique(owner[order], return_index=True)[1]]
             chosen = random.permutation(chosen)
@@ -221,7 +227,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, rate: floa
             part = rows[chosen[start : start + batch]].T
             used = np.where(part >= 0, part, len(ids))
             word = np.append(ids, len(net["known"]))[used]
-            mixed = np.where((part >= 0)[:, :, None], shares[np.minimum(used, len(ids) - 1)], 0)
+            mixed = shares[spelled[used]]
             inputs = np.concatenate([net["word"][word], mixed @ net["byte"]], axis=2)
             filled = (part >= 0) | (np.arange(len(part)) == 0)[:, None]
             change, to_inputs = gradients(net, inputs, filled, labels[owner[chosen[start : start + batch]]])
