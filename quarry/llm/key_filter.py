@@ -8,6 +8,7 @@ and the join moves more; its result stays the same.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -21,6 +22,23 @@ BITS = 27
 PAGE_BITS = 15
 
 
+class Bitmap:
+    """Bits by number; travels compressed, so that a table of few keys stays small."""
+
+    def __init__(self, data: bytes | np.ndarray) -> None:
+        self.data = np.frombuffer(data, np.uint8)
+
+    def __reduce__(self) -> tuple:
+        return unpacked, (zlib.compress(self.data, 1),)
+
+    def holds(self, places: np.ndarray) -> np.ndarray:
+        return (self.data[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+def unpacked(packed: bytes) -> Bitmap:
+    return Bitmap(zlib.decompress(packed))
+
+
 def slot_of(key: Column) -> Column:
     """The bit that stands for a key."""
     return F.shiftrightunsigned(F.xxhash64(key), 64 - BITS)
@@ -34,11 +52,10 @@ def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     bitmap = np.zeros((1 << (BITS - PAGE_BITS), 1 << (PAGE_BITS - 3)), np.uint8)
     for page, found in pages.collect():
         bitmap[page] = np.frombuffer(found, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    shared = keys.sparkSession.sparkContext.broadcast(Bitmap(bitmap.reshape(-1)))
 
     @F.arrow_udf("boolean")
     def is_set(slots: pa.Array) -> pa.Array:
-        places = slots.to_numpy(zero_copy_only=False)
-        return pa.array((shared.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1)
+        return pa.array(shared.value.holds(slots.to_numpy(zero_copy_only=False)))
 
     return lambda key: is_set(slot_of(key))
