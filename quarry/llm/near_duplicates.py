@@ -200,8 +200,8 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     texts = candidates.join(chosen, "row_key").dropDuplicates(["row_key", "text_id"])
     elements = texts.select("text_id", bag_elements(F.col("text")).alias("elements")).persist(StorageLevel.DISK_ONLY)
 
-    links, turn = members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0), 0
-    compared = links
+    compared, turn = members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0), 0
+    groups = compared.toDF("text_id", "joined")
     while True:
         order = F.col("reach") if turn == 0 else F.xxhash64("text_id", F.lit(turn))
         top = F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id"))
@@ -216,14 +216,15 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
         found = linked(pairs, elements, similarity).checkpoint()
         if found.isEmpty():
             break
-        links, compared = links.unionByName(found), compared.unionByName(pairs)
-        groups = connected_components(links).toDF("text_id", "joined")
+        compared = compared.unionByName(pairs)
+        # Earlier links are kept as ties between a text and its group, which need no more joining.
+        groups = connected_components(groups.union(found)).toDF("text_id", "joined")
         members = members.join(groups, "text_id", "left").select(
             "band", "text_id", "reach", F.coalesce("joined", "text_id").alias("group")
         )
         turn += 1
     elements.unpersist()
-    return connected_components(links).toDF("text_id", "group")
+    return groups.toDF("text_id", "group")
 
 
 def grouped(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
