@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,15 @@ def _write_partitions(frame: DataFrame, path: str, by: list[str], fmt: str = "pa
     )
 
 
+def read_stored(spark: SparkSession, path: str, schema: LoadSchema, partitions: str) -> DataFrame:
+    """Stored rows with their partition columns; also readable while no row is stored."""
+    return spark.read.schema(f"{schema.struct().toDDL()}, {partitions}").parquet(path)
+
+
 # New files only -------------------------------------------------------------
 
 def run_incremental_ingest(
-    routed_for: callable, lines: DataFrame, schema: LoadSchema, table_dir: str, reject_dir: str, manifest_dir: str
+    routed_for: Callable[[DataFrame], DataFrame], lines: DataFrame, schema: LoadSchema, table_dir: str, reject_dir: str, manifest_dir: str
 ) -> str | None:
     """Ingest the files of ``lines`` not yet in the manifest; returns the run id, or None if none.
 
@@ -74,7 +80,7 @@ def run_incremental_ingest(
 def committed_rows(spark: SparkSession, table_dir: str, manifest_dir: str, schema: LoadSchema) -> DataFrame:
     """Rows of runs recorded in the manifest (partitions of unrecorded runs are ignored)."""
     runs = spark.read.parquet(manifest_dir).select("run").distinct()
-    return spark.read.parquet(table_dir).join(runs, "run", "left_semi").select(*schema.names, "run")
+    return read_stored(spark, table_dir, schema, "run string").join(runs, "run", "left_semi").select(*schema.names, "run")
 
 
 def ingest_business_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +103,8 @@ def ingest_business_incremental(spark: SparkSession, base_dir: str) -> DataFrame
 # Restartable ---------------------------------------------------------------
 
 def run_restartable_ingest(
-    routed: DataFrame,
+    routed_for: Callable[[DataFrame], DataFrame],
+    lines: DataFrame,
     schema: LoadSchema,
     table_dir: str,
     reject_dir: str,
@@ -108,29 +115,32 @@ def run_restartable_ingest(
 ) -> bool:
     """Ingest in work units (lines grouped by a hash of their file); resume after a stop.
 
-    Each step writes the rows and rejects of a few units into new partitions
+    ``routed_for`` routes the lines of a step, so every line is parsed once
+    however many steps there are.  Each step writes the rows and rejects of a few units into new partitions
     ``unit=<u>/attempt=<a>`` and then records the (unit, attempt) pairs in
     the log.  Readers take only logged pairs, so whatever a stopped attempt
     left behind is never read.  A restart with the same arguments skips
     logged units and redoes the rest.  Returns True when every unit is done;
     ``max_steps`` stops early on purpose.
     """
-    spark = routed.sparkSession
+    spark = lines.sparkSession
     done = set()
     if path_exists(spark, log_dir):
         done = {r.unit for r in spark.read.parquet(log_dir).select("unit").distinct().collect()}
     todo = [u for u in range(units) if u not in done]
-    keyed = routed.withColumn("unit", F.pmod(F.xxhash64("src_file"), F.lit(units)).cast("int"))
+    unit = F.pmod(F.xxhash64("src_file"), F.lit(units)).cast("int")
     steps = [todo[i : i + units_per_step] for i in range(0, len(todo), units_per_step)]
     for n, step in enumerate(steps):
         if max_steps is not None and n >= max_steps:
             return False
         attempt = uuid.uuid4().hex
-        part = keyed.where(F.col("unit").isin(step)).withColumn("attempt", F.lit(attempt))
+        routed = routed_for(lines.where(unit.isin(step))).persist()
+        part = routed.withColumns({"unit": unit, "attempt": F.lit(attempt)})
         rejected = part.where(F.col("route") != routing.ACCEPTED).select("route", "value", "unit", "attempt")
         rejected.write.mode("append").partitionBy("unit", "attempt", "route").text(reject_dir)
         accepted = routing.accepted_rows(part, schema, keep=("unit", "attempt"))
         accepted.write.mode("append").partitionBy("unit", "attempt").parquet(table_dir)
+        routed.unpersist()
         log = spark.createDataFrame([(u, attempt) for u in step], "unit int, attempt string")
         log.write.mode("append").parquet(log_dir)
     return True
@@ -142,7 +152,7 @@ def _logged(spark: SparkSession, frame: DataFrame, log_dir: str) -> DataFrame:
 
 def restartable_table(spark: SparkSession, table_dir: str, log_dir: str, schema: LoadSchema) -> DataFrame:
     """Rows written by logged (unit, attempt) pairs only."""
-    return _logged(spark, spark.read.parquet(table_dir), log_dir).select(*schema.names)
+    return _logged(spark, read_stored(spark, table_dir, schema, "unit int, attempt string"), log_dir).select(*schema.names)
 
 
 def restartable_rejects(spark: SparkSession, reject_dir: str, log_dir: str) -> DataFrame:
@@ -152,11 +162,11 @@ def restartable_rejects(spark: SparkSession, reject_dir: str, log_dir: str) -> D
 
 def ingest_reviews_restartable(spark: SparkSession, base_dir: str) -> DataFrame:
     """The review ingest stopped after its first step and restarted: the final table."""
-    routed = review_routed(read_lines(spark, base_dir, "review"), read_id_lines(spark, base_dir, "business"))
+    ids = read_id_lines(spark, base_dir, "business")
     root = scratch_path(spark, "reviews-restartable")
-    args = (REVIEW, f"{root}/table", f"{root}/rejects", f"{root}/log")
-    run_restartable_ingest(routed, *args, max_steps=1)
-    run_restartable_ingest(routed, *args)
+    args = (lambda lines: review_routed(lines, ids), read_lines(spark, base_dir, "review"), REVIEW, f"{root}/table", f"{root}/rejects", f"{root}/log")
+    run_restartable_ingest(*args, max_steps=1)
+    run_restartable_ingest(*args)
     return restartable_table(spark, f"{root}/table", f"{root}/log", REVIEW)
 
 
@@ -185,7 +195,7 @@ def replay_rejects(
     _write_partitions(routing.rejects(routed).select("route", "value").withColumn("run", F.lit(run)), replay_reject_dir, ["run", "route"], "text")
     _write_partitions(routing.accepted_rows(routed, REVIEW).withColumn("run", F.lit(run)), table_dir, ["run"])
     routed.unpersist()
-    return spark.read.parquet(table_dir).where(F.col("run") == run).select(*REVIEW.names)
+    return read_stored(spark, table_dir, REVIEW, "run string").where(F.col("run") == run).select(*REVIEW.names)
 
 
 def replay_not_wanted_reviews(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -111,21 +111,37 @@ def test_ingest_writes_table_and_rejects_for_every_line(spark, sf01, tmp_path):
 
 
 def test_restart_after_a_stop_mid_write_loads_each_line_once(spark, sf01, tmp_path):
-    routed = ingest.review_routed(read_lines(spark, sf01, "review"), read_id_lines(spark, sf01, "business"))
+    lines, ids = read_lines(spark, sf01, "review"), read_id_lines(spark, sf01, "business")
     table, rejects, log = str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "log")
-    assert incremental.run_restartable_ingest(routed, REVIEW, table, rejects, log, max_steps=1) is False
+    args = (lambda part: ingest.review_routed(part, ids), lines, REVIEW, table, rejects, log)
+    assert incremental.run_restartable_ingest(*args, max_steps=1) is False
     # A stop in the middle of the next step: its partitions are half written, not logged.
-    partial = routing.accepted_rows(routed, REVIEW, keep=()).limit(3)
+    partial = routing.accepted_rows(ingest.review_routed(lines, ids), REVIEW, keep=()).limit(3)
     for unit in range(16):
         stale = partial.withColumn("unit", F.lit(unit)).withColumn("attempt", F.lit("stopped"))
         stale.write.mode("append").partitionBy("unit", "attempt").parquet(table)
-    assert incremental.run_restartable_ingest(routed, REVIEW, table, rejects, log) is True
+    assert incremental.run_restartable_ingest(*args) is True
     got = incremental.restartable_table(spark, table, log, REVIEW)
     want = ingest.ingest_reviews(spark, sf01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert incremental.restartable_rejects(spark, rejects, log).count() + got.count() == read_lines(spark, sf01, "review").count()
 
 
+def test_jobs_return_empty_tables_when_no_line_is_accepted(spark, sf001, tmp_path):
+    # Made-up broken lines: every one lacks its closing brace.
+    reviews = read_lines(spark, sf001, "review").withColumn("value", F.lit('{"business_id":"b1"'))
+    ids = read_id_lines(spark, sf001, "business")
+    table, rejects, log = str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "log")
+    assert incremental.run_restartable_ingest(lambda part: ingest.review_routed(part, ids), reviews, REVIEW, table, rejects, log)
+    stored = incremental.restartable_table(spark, table, log, REVIEW)
+    assert stored.columns == list(REVIEW.names) and stored.count() == 0
+
+    businesses = read_lines(spark, sf001, "business").withColumn("value", F.lit('{"state":"NV"'))
+    args = (BUSINESS, str(tmp_path / "bt"), str(tmp_path / "br"), str(tmp_path / "bm"))
+    assert incremental.run_incremental_ingest(ingest.business_routed, businesses, *args)
+    assert incremental.committed_rows(spark, args[1], args[3], BUSINESS).count() == 0
+
+
 def test_incremental_run_reads_only_new_files(spark, sf01, tmp_path):
     lines = read_lines(spark, sf01, "business")
     first_file = lines.select(F.min("src_file")).first()[0]
