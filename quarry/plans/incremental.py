@@ -22,7 +22,7 @@ from quarry.operators import routing
 from quarry.plans.ingest import business_routed, review_routed
 from quarry.schemas import BUSINESS, REVIEW, LoadSchema
 from quarry.session import path_exists, scratch_path
-from quarry.sources.tables import read_id_lines, read_lines, read_text_lines
+from quarry.sources.tables import read_id_lines, read_lines
 
 CUTOFF = "2022-07-01 00:00:00"
 
@@ -188,8 +188,8 @@ def replay_rejects(
     still not wanted, invalid or violating go to ``replay_reject_dir``; the
     source tables are not read again.
     """
-    rejected = read_text_lines(spark, f"{reject_dir.rstrip('/')}/route={route}").select(
-        "src_file", F.lit(None).cast("timestamp").alias("file_time"), F.lit(None).cast("long").alias("line_no"), "value"
+    rejected = spark.read.text(f"{reject_dir.rstrip('/')}/route={route}").select(
+        F.col("_metadata.file_path").alias("src_file"), F.lit(None).cast("timestamp").alias("file_time"), F.lit(None).cast("long").alias("line_no"), "value"
     )
     routed = review_routed(rejected, ids).persist()
     _write_partitions(routing.rejects(routed).select("route", "value").withColumn("run", F.lit(run)), replay_reject_dir, ["run", "route"], "text")

@@ -142,6 +142,17 @@ def test_jobs_return_empty_tables_when_no_line_is_accepted(spark, sf001, tmp_pat
     assert incremental.committed_rows(spark, args[1], args[3], BUSINESS).count() == 0
 
 
+def test_replay_loads_rejects_that_are_wanted_now(spark, sf001, tmp_path):
+    lines, ids = read_lines(spark, sf001, "review"), read_id_lines(spark, sf001, "business")
+    rejects, table, again = str(tmp_path / "r"), str(tmp_path / "t"), str(tmp_path / "again")
+    # With no id wanted, every line that has a business id is set aside.
+    routing.rejects(ingest.review_routed(lines, ids.limit(0))).select("route", "value").write.partitionBy("route").text(rejects)
+    want = ingest.ingest_reviews(spark, sf001)
+    for _ in range(2):
+        got = incremental.replay_rejects(spark, rejects, routing.NOT_WANTED, ids, table, again)
+        assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_incremental_run_reads_only_new_files(spark, sf01, tmp_path):
     lines = read_lines(spark, sf01, "business")
     first_file = lines.select(F.min("src_file")).first()[0]
