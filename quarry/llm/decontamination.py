@@ -1,17 +1,21 @@
 """Find copies of benchmark items in documents, edited ones too.
 
-Texts are compared as lower-cased words without punctuation.  The rarer half of an
-item's three-word groups, by their counts over all documents, are its seeds.  Where a
-document holds a seed, the item is aligned with the words around it by the
-Smith-Waterman algorithm, which tolerates changed, added and missing words.  The
-similarity is the alignment's score over the item's length.
-
-Seeds are ranked within their item, not cut at a fixed count, so items that were
-copied very often keep theirs.  Items reach the tasks in blocks of bounded size, with
-a pass over the documents for each block.
-
-Null and empty documents hold nothing; items under three words have no seed and are
-never found.  Repeated items are found under each of their ids.
+Texts are compared as lower-cased words without punctuation.  An item's pairs of
+neighbouring words are its seeds.  Where a document holds a searched seed, the item is
+aligned with the words around it by the Smith-Waterman algorithm, which tolerates
+changed, added and missing words.  The similarity is the alignment's score over the
+item's length.
+
+No copy is lost by searching only some seeds.  Each edit costs a point and breaks the
+matching words into at most one run more, so a copy that scores s keeps at least s - 1
+of its item's seeds.  One seed more than such a copy can lack is searched, and at least
+one of them is left in it, whichever they are; the rarest in the documents cost least.
+
+Items reach the tasks in blocks of bounded size, with a pass over the documents for
+each block.
+
+Null and empty documents hold nothing; items under three words are never
+found.  Repeated items are found under each of their ids.
 """
 
 from __future__ import annotations
@@ -27,8 +31,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import TextSlice, range_hashes, text_slices
 
-SEED_WORDS = 3
-SEED_SHARE = 0.5
+SEED_WORDS = 2
+#: Shorter items are not searched: single common words would make up half of them.
+ITEM_WORDS = 3
 SIMILARITY = 0.5
 #: Words of the items that tasks receive at once.
 BLOCK_WORDS = 1 << 20
@@ -48,8 +53,13 @@ def plain_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return plain.word_hashes(), plain.bounds
 
 
+def least_score(length: int | np.ndarray, similarity: float) -> int | np.ndarray:
+    """The lowest alignment score of a copy of an item of so many words."""
+    return np.ceil(similarity * length - 1e-9).astype(int)
+
+
 def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of the three-word group at each word but the last two."""
+    """Hash of the pair that each word but the last begins."""
     starts = np.arange(max(0, len(words) - SEED_WORDS + 1))
     return range_hashes(words, starts, starts + SEED_WORDS)
 
@@ -70,21 +80,22 @@ class Items:
         for part in text_slices(pa.array(texts, pa.string())):
             hashes, bounds = plain_words(part)
             words += [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-        groups = [seed_hashes(hashes) for hashes in words]
+        groups = [seed_hashes(hashes if len(hashes) >= ITEM_WORDS else hashes[:0]) for hashes in words]
         seeds = np.concatenate(groups)
         order = np.argsort(seeds, kind="stable")
         item = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
         place = np.concatenate([np.arange(len(group)) for group in groups])
         return cls(ids, words, seeds[order], item[order], place[order])
 
-    def rare(self, counts: dict[int, int], share: float = SEED_SHARE) -> Items:
-        """The same items with only the rarer share of each one's seeds."""
+    def rare(self, counts: dict[int, int], similarity: float = SIMILARITY) -> Items:
+        """The same items with each one's rarest seeds, as many as no copy can lack."""
         count = np.array([counts.get(int(seed), 0) for seed in self.seeds.view(np.int64)])
         order = np.lexsort([self.place, count, self.item])
         rank = np.empty(len(order), int)
         sizes = np.bincount(self.item, minlength=len(self.ids))
         rank[order] = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[self.item[order]]
-        kept = rank < np.ceil(share * sizes)[self.item]
+        lengths = np.array([len(words) for words in self.words])
+        kept = rank < (lengths - least_score(lengths, similarity) + 1)[self.item]
         return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
 
 
@@ -129,13 +140,15 @@ def leaks(words: np.ndarray, bounds: np.ndarray, items: Items, similarity: float
     for item in np.unique(items.item[seed]):
         mine = items.item[seed] == item
         length = len(items.words[item])
-        slack = max(4, length // 4)
+        # A copy has at most so many edits, so its words begin and end at most so far off.
+        edits = length - int(least_score(length, similarity))
+        step = max(4, length // 4)
         begin = at[mine] - items.place[seed[mine]]
-        # Seeds of one copy start about the same place; a step of the slack keeps one of them.
-        spots = np.unique(np.stack([text[mine], begin // slack * slack], axis=1), axis=0)
-        reach = np.arange(-slack, length + 2 * slack)
-        step = max(1, ALIGNED_CELLS // len(reach))
-        for chunk in (spots[i : i + step] for i in range(0, len(spots), step)):
+        # Seeds of one copy start about the same place; one of them is kept for each step.
+        spots = np.unique(np.stack([text[mine], begin // step * step], axis=1), axis=0)
+        reach = np.arange(-edits, length + edits + step)
+        rows = max(1, ALIGNED_CELLS // len(reach))
+        for chunk in (spots[i : i + rows] for i in range(0, len(spots), rows)):
             place = chunk[:, 1:] + reach
             owned = (place >= bounds[chunk[:, :1]]) & (place < bounds[chunk[:, :1] + 1])
             scores = align(items.words[item], padded[np.where(owned, place, len(words))]) / length

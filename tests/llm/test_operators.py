@@ -135,6 +135,21 @@ def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark, docs):
     assert [r.doc_id for r in decontamination.without_leaks(texts, benchmark).orderBy("doc_id").collect()] == [101, 102]
 
 
+def test_benchmark_copies_with_many_edits_are_found(spark):
+    """Made-up items, each copied once with a fifth or a quarter of its words changed, or a word added after every two."""
+    random = np.random.default_rng(20)
+    items, rows = [words(100 + n, 40) for n in range(60)], []
+    for n, item in enumerate(items):
+        changed = set(random.choice(np.arange(1, 39), (8, 10)[n % 2], replace=False))
+        copy = [f"new{i}" if i in changed else word for i, word in enumerate(item)]
+        if n >= 50:
+            copy = [word for i in range(0, 40, 2) for word in (*item[i : i + 2], f"new{i}")]
+        rows.append((n, " ".join(words(200 + n, 100) + copy + words(300 + n, 100))))
+    texts = spark.createDataFrame([*rows, (60, " ".join(words(400, 300)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.without_leaks(texts, benchmark).collect()] == [60]
+
+
 def test_byte_probabilities_sum_to_one_and_words_are_counted(docs):
     [part] = text_slices(pa.array(["abra cadabra", "", "the cat"]))
     keys, _ = compression_model.context_keys(*compression_model.byte_stream(part))
