@@ -7,7 +7,9 @@ with the sequences that licences consist of.  Everything is built-in functions o
 one row at a time: no shuffle, no Python.
 
 Licence texts are often wrapped, while short notices end with their line, so a
-text is read twice: once with line ends as sentence ends and once as white space.
+text is read twice: once with line ends as sentence ends and once as white space.  In
+the second reading a sentence also ends at a blank line and before a line that opens
+like a known sentence, so that titles and copyright lines stay apart from what follows.
 
 Null and empty texts hold no licence.  Rows are judged one by one, so repeated
 rows repeat their findings.
@@ -54,6 +56,16 @@ SENTENCES = {
         " license as published by the free software foundation either version 3 of the license or at your option any later"
         " version"
     ),
+    "gpl terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free"
+        " software foundation"
+    ),
+    "gpl 2 or later choice": "either version 2 of the license or at your option any later version",
+    "gpl 3 or later choice": "either version 3 of the license or at your option any later version",
+    "gpl 2 choice": "version 2",
+    "gpl 2 choice, long": "version 2 of the license",
+    "gpl 3 choice": "version 3",
+    "gpl 3 choice, long": "version 3 of the license",
     "gpl warranty": (
         "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
         " warranty of merchantability or fitness for a particular purpose"
@@ -83,8 +95,18 @@ SENTENCES = {
     "cc by-sa notice": "licensed under cc by sa 4 0",
     "cc by-nc notice": "licensed under cc by nc 4 0",
     "cc by-nd notice": "licensed under cc by nd 4 0",
+    "cc by notice, long": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc by-sa notice, long": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc by-nc notice, long": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc by-nd notice, long": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
     "reserved": "all rights reserved",
 }
+# A comma or a semicolon may stand before the choice of a version.
+SENTENCES |= {
+    f"gpl terms, {name[4:]}": f"{SENTENCES['gpl terms']} {sentence}"
+    for name, sentence in SENTENCES.items()
+    if name.startswith("gpl") and "choice" in name
+}
 
 # Licences and the sentences, in order, that state each.
 RULES = [
@@ -97,6 +119,18 @@ RULES = [
     ("GPL-3.0-only", ["gpl 3 notice"]),
     ("GPL-2.0-or-later", ["gpl 2 or later"]),
     ("GPL-3.0-or-later", ["gpl 3 or later"]),
+    *[
+        (licence, sequence)
+        for licence, choice in [
+            ("GPL-2.0-only", "2 choice"),
+            ("GPL-2.0-only", "2 choice, long"),
+            ("GPL-3.0-only", "3 choice"),
+            ("GPL-3.0-only", "3 choice, long"),
+            ("GPL-2.0-or-later", "2 or later choice"),
+            ("GPL-3.0-or-later", "3 or later choice"),
+        ]
+        for sequence in (["gpl terms", f"gpl {choice}"], [f"gpl terms, {choice}"])
+    ],
     ("BSD-3-Clause", ["bsd grant", "bsd source", "bsd binary", "bsd endorsement"]),
     ("ISC", ["isc grant"]),
     ("MPL-2.0", ["mpl 2 notice"]),
@@ -104,13 +138,23 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc by-sa notice"]),
     ("CC-BY-NC-4.0", ["cc by-nc notice"]),
     ("CC-BY-ND-4.0", ["cc by-nd notice"]),
+    ("CC-BY-4.0", ["cc by notice, long"]),
+    ("CC-BY-SA-4.0", ["cc by-sa notice, long"]),
+    ("CC-BY-NC-4.0", ["cc by-nc notice, long"]),
+    ("CC-BY-ND-4.0", ["cc by-nd notice, long"]),
     ("all rights reserved", ["reserved"]),
 ]
 
 #: Every known sentence holds one of these, so texts without any need not be cut up.
-MARKERS = ["licens", "permission", "permitted", "redistributions", "provided as is", "any warranty", "rights reserved"]
+MARKERS = ["licens", "permission", "permitted", "redistributions", "provided as is", "any warranty", "rights reserved", "version"]
 
-SENTENCE_END = r"(?<=[.!?:;])\s+"
+#: The full stop of "v. 2.0" ends no sentence.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)\s+"
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+#: So many first words tell a known sentence from the middle of all others.
+OPENING_WORDS = 9
+OPENINGS = sorted({r"[^\p{L}\p{N}]+".join(sentence.split()[:OPENING_WORDS]) for sentence in SENTENCES.values() if len(sentence.split()) >= OPENING_WORDS})
+OPENING_LINE = rf"\n(?=[^\p{{L}}\p{{N}}\n]*(?:{'|'.join(OPENINGS)})\b)"
 
 
 def sentence_ids(text: Column, boundary: str) -> Column:
@@ -137,7 +181,7 @@ def stated_licences(ids: Column) -> Column:
 
 def find_licences(text: Column) -> Column:
     """All licences that a text states, each rule once, in the order of the rules."""
-    readings = [stated_licences(sentence_ids(text, end)) for end in (SENTENCE_END + r"|\n", SENTENCE_END)]
+    readings = [stated_licences(sentence_ids(text, end)) for end in (rf"{SENTENCE_END}|\n", f"{SENTENCE_END}|{BLANK_LINE}|{OPENING_LINE}")]
     return F.array_sort(reduce(F.array_union, readings))
 
 

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,40 @@ def test_licences_by_ordered_sentences(spark):
     assert all(any(marker in sentence for marker in license_scan.MARKERS) for sentence in license_scan.SENTENCES.values())
 
 
+GPL = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation{} This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+STANDARD_TEXTS = [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0-or-later", GPL.format(";", "; either version 2 of the License, or (at your option) any later version.")),
+    ("GPL-3.0-or-later", GPL.format(":", ", either version 3 of the License, or (at your option) any later version.")),
+    ("GPL-2.0-only", GPL.format(";", "; version 2.")),
+    ("GPL-3.0-only", GPL.format(":", ", version 3.")),
+    ("CC-BY-4.0", CC.format("")),
+    ("CC-BY-SA-4.0", CC.format("-ShareAlike")),
+    ("CC-BY-NC-4.0", CC.format("-NonCommercial")),
+    ("CC-BY-ND-4.0", CC.format("-NoDerivatives")),
+]
+
+
+def test_standard_licence_texts_are_found_wrapped_and_below_a_copyright_line(spark):
+    """Each with a made-up copyright line, apart or right above, and as a comment."""
+    rows = []
+    for licence, text in STANDARD_TEXTS:
+        for width in (60, 72, 79):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+            for gap in ("\n\n", "\n"):
+                full = f"Some Title{gap}Copyright (c) 2020 Some Owner{gap}{wrapped}\n"
+                rows += [(licence, full), (licence, textwrap.indent(full, " * ", lambda line: True))]
+    texts = spark.createDataFrame(rows, "licence string, text string")
+    found = texts.where(license_scan.may_state_licence(F.col("text"))).select("licence", "text", license_scan.find_licences(F.col("text")).alias("f")).collect()
+    assert len(found) == len(rows)
+    assert [(r.licence, r.text) for r in found if {x.licence for x in r.f} != {r.licence}] == []
+
+
 def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark, docs):
     item = words(9, 40)
     edited = item[:12] + ["new"] + item[13:25] + item[26:]
