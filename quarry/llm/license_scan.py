@@ -146,7 +146,8 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these, so texts without any need not be cut up.
-MARKERS = ["licens", "permission", "permitted", "redistributions", "provided as is", "any warranty", "rights reserved", "version"]
+#: Single words only: between words a text may have any white space or punctuation.
+MARKERS = ["licens", "permission", "permitted", "redistributions", "warranty", "reserved", "version"]
 
 #: The full stop of "v. 2.0" ends no sentence.
 SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)\s+"

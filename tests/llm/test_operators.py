@@ -161,6 +161,14 @@ def test_standard_licence_texts_are_found_wrapped_and_below_a_copyright_line(spa
     assert [(r.licence, r.text) for r in found if {x.licence for x in r.f} != {r.licence}] == []
 
 
+def test_white_space_within_a_statement_does_not_hide_it(spark, tmp_path):
+    gaps = [" ", "  ", "\t", "\n", "\n * "]
+    rows = [(n, f"Some words.\n\nAll rights{gap}reserved.\n") for n, gap in enumerate(gaps)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = license_scan.document_licences(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(n, "all rights reserved") for n in range(len(gaps))]
+
+
 def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark, docs):
     item = words(9, 40)
     edited = item[:12] + ["new"] + item[13:25] + item[26:]
