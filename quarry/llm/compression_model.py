@@ -7,10 +7,12 @@ seen, by method D) and the next shorter context predicts, without the bytes alre
 out.  A document's score is the log10 probability of its words, each with a separator, and
 of its end.
 
-The trie counts every training document.  If it outgrows TRIE_NODES, the longest contexts'
-rarest followers are left out, which shorter contexts then predict; that bounds what tasks
-receive.  Frequent words are looked up in the tasks and all others by a join, so the word
-baseline is exact and no common word gathers in one place.
+The trie counts every training document and grows with them.  Tasks look the most frequent
+followers of the longest contexts up themselves.  The other bytes are predicted once for
+each distinct context and joined: the trie is dealt out by the last two bytes of a context,
+which all its shorter contexts but the two shortest share, and those are small enough for
+every part.  Words are looked up likewise, frequent ones in the tasks and all others by a
+join, so the word baseline is exact and no common word gathers in one place.
 
 Null and empty texts consist of their end alone.  Rows without an id are training rows.
 Without training rows every byte has the same probability.
@@ -22,14 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import TextSlice, text_slices
 from quarry.session import checkpoint_dir
 
 ORDER = 5
-#: Most followers of five-byte contexts in the trie.
+#: Most followers of five-byte contexts that tasks look up themselves.
 TRIE_NODES = 1_500_000
 #: Words that tasks look up themselves.
 FREQUENT_WORDS = 1 << 17
@@ -157,14 +159,16 @@ class Trie:
     """Log10 probabilities of bytes after contexts, ready to look up.
 
     Each context has four values: the log of its total, its escape, and both again for its shorter context without the bytes seen here.
+
+    ``pairs`` has the sorted keys and the counts of one-byte contexts, for a part of the trie that does not hold all of them.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order].astype(float)
         levels = {ORDER: (keys, counts)}
         for level in range(ORDER - 1, -1, -1):
-            keys, counts = merged([keys & low_bytes(level + 1)], [counts])
+            keys, counts = pairs if pairs and level == 1 else merged([keys & low_bytes(level + 1)], [counts])
             levels[level] = (keys, counts.astype(float))
         found, values, contexts, context_values = [], [], [], []
         shorter = None
@@ -232,9 +236,8 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("kind", "key").agg(F.sum("times").alias("times"))
 
 
-def build_trie(counts: DataFrame) -> Trie:
-    """The trie of the counted contexts, without the rarest if there are too many."""
-    contexts = counts.where(F.col("kind") == CONTEXTS)
+def frequent_followers(contexts: DataFrame) -> tuple[Lookup, np.ndarray]:
+    """The most frequent followers of the longest contexts, and the log10 probability of each."""
     sizes = contexts.groupBy(F.floor(F.log2("times")).alias("power")).agg(F.count("*").alias("nodes")).toPandas()
     least, nodes = 0, 0
     for power, size in sorted(zip(sizes["power"], sizes["nodes"], strict=True), reverse=True):
@@ -242,27 +245,53 @@ def build_trie(counts: DataFrame) -> Trie:
         if nodes > TRIE_NODES:
             least = power + 1
             break
-    kept = contexts.where(F.col("times") >= 2 ** int(least)).select("key", "times").toArrow()
-    keys, times = (column.to_numpy() for column in kept.columns)
-    return Trie(keys.view(np.uint64), times)
+    total = F.sum("times").over(Window.partitionBy(F.shiftrightunsigned("key", 8)))
+    log = F.log10(F.col("times") - 0.5) - F.log10(total)
+    kept = contexts.select("key", "times", log.alias("log")).where(F.col("times") >= 2 ** int(least)).select("key", "log").toArrow()
+    keys, logs = (column.to_numpy() for column in kept.columns)
+    return Lookup(tagged(keys.view(np.uint64), ORDER)), logs
+
+
+def predicted(wanted: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``key, log`` of the wanted keys: the log10 probability of each byte after its context."""
+    counted = contexts.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("times")).orderBy("pair").toArrow()
+    keys, times = (column.to_numpy() for column in counted.columns)
+    pairs = wanted.sparkSession.sparkContext.broadcast((keys.view(np.uint64), times.astype(float)))
 
+    def predict(asked: pa.Table, trained: pa.Table) -> pa.Table:
+        keys = asked["key"].to_numpy()
+        logs = np.zeros(0)
+        if len(keys):
+            trie = Trie(trained["key"].to_numpy().view(np.uint64), trained["times"].to_numpy(), pairs.value)
+            logs = trie.log_probability(keys.view(np.uint64))
+        return pa.table({"key": pa.array(keys, pa.int64()), "log": pa.array(logs, pa.float64())})
 
-def read_text(text: Column, trie: Trie, frequent: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Score of a text, and its words: frequent ones looked up, the others' hashes.
+    part = F.shiftrightunsigned("key", 8).bitwiseAND(0xFFFF).alias("part")
+    parts = [table.select(part, *table.columns).groupBy("part") for table in (wanted, contexts.select("key", "times"))]
+    return parts[0].cogroup(parts[1]).applyInArrow(predict, "key long, log double")
+
+
+def read_text(text: Column, followers: tuple[Lookup, np.ndarray], frequent: tuple[np.ndarray, np.ndarray]) -> Column:
+    """Score of a text's frequent followers and the keys of its others; its words likewise, with hashes.
 
     ``frequent`` has sorted word hashes and the log10 of each count plus a half.
     """
-    shared = SparkSession.active().sparkContext.broadcast((trie, frequent))
+    shared = SparkSession.active().sparkContext.broadcast((followers, frequent))
 
-    @F.arrow_udf("struct<n_tokens: bigint, n_frequent: bigint, frequent_log: double, score: double, others: array<bigint>>")
+    @F.arrow_udf("struct<n_tokens: bigint, n_frequent: bigint, frequent_log: double, score: double, others: array<bigint>, rare: array<bigint>>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, (known, logs) = shared.value
+        (lookup, follower_logs), (known, logs) = shared.value
         for texts in batches:
             columns: list[list] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
             others, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            rare, rare_sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for part in text_slices(texts):
                 keys, owner = context_keys(*byte_stream(part))
-                score = np.bincount(owner, trie.log_probability(keys), minlength=len(part))
+                place = lookup.find(tagged(keys, ORDER))
+                hit = place >= 0
+                score = np.bincount(owner[hit], follower_logs[place[hit]], minlength=len(part))
+                rare.append(keys[~hit])
+                rare_sizes.append(np.bincount(owner[~hit], minlength=len(part)))
                 words = np.append(part.word_hashes(LOWER[part.data]), np.full(len(part), END_WORD, np.uint64))
                 text = np.append(part.owner, np.arange(len(part)))
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
@@ -275,11 +304,13 @@ def read_text(text: Column, trie: Trie, frequent: tuple[np.ndarray, np.ndarray])
                 rest = rest[np.argsort(text[rest], kind="stable")]
                 others.append(words[rest])
                 sizes.append(np.bincount(text[rest], minlength=len(part)))
-            offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others).view(np.int64)))
+            lists = []
+            for found, lengths in ((others, sizes), (rare, rare_sizes)):
+                offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))))
             yield pa.StructArray.from_arrays(
-                [*(pa.array(np.concatenate(column)) for column in columns), lists],
-                names=["n_tokens", "n_frequent", "frequent_log", "score", "others"],
+                [*(pa.array(np.concatenate(column)) for column in columns), *lists],
+                names=["n_tokens", "n_frequent", "frequent_log", "score", "others", "rare"],
             )
 
     return measure(text)
@@ -297,23 +328,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
     frequent = (known.view(np.uint64)[order], np.log10(times[order] + 0.5))
 
     row = F.xxhash64("doc_id", "text").alias("row_key")
-    read = read_text(F.col("text"), build_trie(counts), frequent).alias("r")
+    contexts = counts.where(F.col("kind") == CONTEXTS)
+    read = read_text(F.col("text"), frequent_followers(contexts), frequent).alias("r")
     scored = docs.select("doc_id", row, read).select("doc_id", "row_key", "r.*").checkpoint()
     # Repeated rows share a key; means over their words are the same as for one of them.
     others = scored.select("row_key", F.explode("others").alias("word")).join(words, "word", "left")
     others = others.groupBy("row_key").agg(
         F.avg(F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("log"), F.avg(F.col("times").isNotNull().cast("int")).alias("known")
     )
+    rare = scored.select("row_key", F.explode("rare").alias("key"))
+    rare = rare.join(predicted(rare.select("key").distinct(), contexts), "key").groupBy("row_key").agg(F.avg("log").alias("rare_log"))
     size = F.size("others")
     norm = float(np.log10(total + 0.5 * (distinct + 1)))
-    return scored.join(others, "row_key", "left").select(
+    return scored.join(others, "row_key", "left").join(rare, "row_key", "left").select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",
         (F.col("n_frequent") + F.coalesce(F.round(F.col("known") * size), F.lit(0))).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + F.coalesce(F.col("log") * size, F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce(F.col("rare_log") * F.size("rare"), F.lit(0.0))).alias("score"),
     )
 
 

@@ -204,6 +204,20 @@ def test_byte_probabilities_sum_to_one_and_words_are_counted(docs):
     assert len(found) == docs.count() and all(r.n_known <= r.n_tokens and r.score < 0 for r in found)
 
 
+def test_the_model_uses_all_counts_whatever_tasks_hold(docs, monkeypatch):
+    whole = {(r.doc_id, r.n_tokens): r.score for r in compression_model.score_documents(docs).collect()}
+    monkeypatch.setattr(compression_model, "TRIE_NODES", 100)
+    parts = {(r.doc_id, r.n_tokens): r.score for r in compression_model.score_documents(docs).collect()}
+    assert parts == pytest.approx(whole, rel=1e-5)
+    rows = docs.where(~compression_model.is_held_out(F.col("doc_id"))).select("text").toArrow()["text"].combine_chunks()
+    keys = np.concatenate([compression_model.context_keys(*compression_model.byte_stream(part))[0] for part in text_slices(rows)])
+    trie = compression_model.Trie(*np.unique(keys, return_counts=True))
+    for row in docs.where("doc_id is not null").collect():
+        [part] = text_slices(pa.array([row.text], pa.string()))
+        keys, _ = compression_model.context_keys(*compression_model.byte_stream(part))
+        assert parts[row.doc_id, part.bounds[-1] + 1] == pytest.approx(trie.log_probability(keys).sum(), rel=1e-5)
+
+
 def test_counts_of_the_quality_rules():
     counts, _ = quality_rules.statistics(pa.array([None, "a b\n\na b\n#", "x y z p q r s t " * 2]))
     assert counts.tolist() == [[0, 0, 0, 0, 0], [5, 5, 1, 1, 0], [16, 16, 0, 0, 16]]
