@@ -167,10 +167,10 @@ def test_finds_by_rule_match_plain_patterns(spark):
 
 def test_wording_of_known_addresses_finds_an_unknown_form(spark, tmp_path):
     known = [f"my mail address is {name}@mail.example and of course {n}00200300" for n, name in enumerate("abcdefg")]
-    new = ["the mail address is anna(at)mail.example.77777", "he of course 123456789 it", "of course. " * 40]
+    new = ["the mail address is anna(at)mail.example.777777", "he of course 123456789 it", "of course. " * 40]
     rows = [(i, text) for i, text in enumerate([*known, *new, new[0]])]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [row.spans for row in found[7:]] == ["email:20:46", "", "", "email:20:46"]
+    assert [row.spans for row in found[7:]] == ["email:20:47", "", "", "email:20:47"]
     assert [row.n_email for row in found] == [1] * 7 + [0] * 4
     assert found[0].base_sha256 == hashlib.sha256(b"email:19:33").hexdigest()
