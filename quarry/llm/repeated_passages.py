@@ -104,23 +104,36 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partial sketches: which cells were hit at least twice, as bits."""
-    seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    """Add up partial sketches, given in order of part: which cells were hit at least twice, as bits.
+
+    Only one part is held at a time.
+    """
+
+    def bits(part: int, again: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(again).tobytes()])], names=["part", "bits"])
+
+    current = None
+    hit, again = np.zeros(SHARD_CELLS, bool), np.zeros(SHARD_CELLS, bool)
     for batch in batches:
-        for part, once, twice in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            hit, again = seen.setdefault(part, (np.zeros(SHARD_CELLS, bool), np.zeros(SHARD_CELLS, bool)))
+        for row in range(batch.num_rows):
+            part, once, twice = (column[row].as_py() for column in batch.columns)
+            if part != current:
+                if current is not None:
+                    yield bits(current, again)
+                current = part
+                hit[:], again[:] = False, False
             cells_hit = np.frombuffer(once, "<u4")
             again[cells_hit[hit[cells_hit]]] = True
             hit[cells_hit] = True
             again[np.frombuffer(twice, "<u4")] = True
-    for part, (_, again) in seen.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(again).tobytes()])], names=["part", "bits"])
+    if current is not None:
+        yield bits(current, again)
 
 
 def repeated_anchor_sketch(texts: DataFrame) -> np.ndarray:
     """A bit per sketch cell: whether at least two anchors fell into it."""
     partial = texts.mapInArrow(sketch_texts, "part long, once binary, twice binary")
-    merged = partial.repartition("part").mapInArrow(merge_sketches, "part long, bits binary")
+    merged = partial.repartition("part").sortWithinPartitions("part").mapInArrow(merge_sketches, "part long, bits binary")
     bits = np.zeros((SKETCH_ROWS * SHARDS, SHARD_CELLS // 8), np.uint8)
     for row in merged.toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
