@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,19 +21,35 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 RANKS = "byte_bpe_50k.tiktoken"
 #: How byte-pair encoders of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length is encoded by itself, which gives the same tokens: the split
+#: pattern makes it one piece, less its last character if a word follows, but needs memory for each character.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Lengths are summed within blocks of this many, then over blocks.
 BLOCK = 1024
 
 
 @cache
-def encoder(path: str) -> tiktoken.Encoding:
+def encoder(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer in a rank file, loaded once per process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_count(text: str, path: str) -> int:
+    """Number of tokens of a whole text, with white space of any length."""
+    encode, count, begin = encoder(path).encode_to_numpy, 0, 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        count += len(encode(text[begin : space.start()], disallowed_special=()))
+        count += len(encoder(path, r"(?s:.+)").encode_to_numpy(text[space.start() : end], disallowed_special=()))
+        begin = end
+    return count + len(encode(text[begin:], disallowed_special=()))
 
 
 def encoded_length(text: Column, ranks_path: str | None = None) -> Column:
@@ -44,10 +61,9 @@ def encoded_length(text: Column, ranks_path: str | None = None) -> Column:
 
     @F.arrow_udf("bigint")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)).encode_to_numpy
+        path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
         for texts in batches:
-            lengths = (len(encode(text, disallowed_special=())) if text else 0 for text in (t.as_py() for t in texts))
-            yield pa.array(lengths, pa.int64())
+            yield pa.array((token_count(text.as_py() or "", path) for text in texts), pa.int64())
 
     return measure(text)
 
@@ -60,7 +76,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     tokens left when longer documents are cut to it, and ``quantile`` is the share
     of documents up to it.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    checkpoint_dir(lengths.sparkSession)
+    # The counts are read twice, and texts must be encoded only once.
+    counts = lengths.groupBy("length").agg(F.count("*").alias("documents")).checkpoint()
     counts = counts.withColumns(
         {"tokens": F.col("length") * F.col("documents"), "block": F.floor(F.col("length") / BLOCK)}
     )
