@@ -5,7 +5,7 @@ own, or one for all words rare in training, joined with the mean vector of its b
 recurrent units read the window in both directions, attention weighs the words, and a
 logistic unit scores the result.  A document's score is that of its worst window.
 
-The network is trained in numpy on a bounded sample of short labelled documents.  Only
+The network is trained in numpy on a bounded sample of labelled documents of any length.  Only
 documents are labelled, not windows, so each one teaches through its worst window.
 Scoring runs in the tasks, over all windows of all texts.
 
@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import TextSlice, text_slices
+from quarry.llm.words import WORD_PATTERN, TextSlice, text_slices
 
 WINDOW = 32
 STRIDE = 16
@@ -30,9 +30,9 @@ KNOWN_FROM = 5
 WORD_SIZE = 8
 BYTE_SIZE = 6
 STATE = 8
-#: At most this many labelled documents are learned from, none of them over TRAIN_WORDS words.
+#: At most this many labelled documents are learned from, up to the one with which they reach TRAIN_WORDS words.
 TRAIN_DOCUMENTS = 4_000
-TRAIN_WORDS = 200
+TRAIN_WORDS = 600_000
 EPOCHS = 12
 #: Texts are learned in about so many batches an epoch, of 8 to 128 each.
 BATCHES = 60
@@ -269,11 +269,21 @@ def fold(doc_id: Column) -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of a fixed choice of short labelled documents that are not held out."""
+    """``text, toxic`` of a fixed choice of labelled documents that are not held out.
+
+    A text of any length may be chosen, but one of twice the length a quarter as readily:
+    short ones say more plainly what is toxic, and a few long ones would use up the words.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    short = docs.select("doc_id", "text").where(F.size(F.split("text", " ", TRAIN_WORDS + 1)) <= TRAIN_WORDS)
-    short = short.where(F.length("text") <= 10 * TRAIN_WORDS)
-    return short.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(TRAIN_DOCUMENTS).select("text", "toxic")
+    words = F.regexp_count("text", F.lit(WORD_PATTERN)).alias("words")
+    sized = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), words)
+    chance = (F.shiftrightunsigned("row_key", 11) + 1) * 2.0**-53
+    order = [-F.log(chance) * F.col("words") ** 2, "row_key"]
+    some = sized.join(known, "doc_id").orderBy(*order).limit(TRAIN_DOCUMENTS)
+    before = F.sum("words").over(Window.orderBy(*order)) - F.col("words")
+    chosen = some.withColumn("before", before).where(F.col("before") < TRAIN_WORDS).select("row_key", "toxic").distinct()
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(F.broadcast(chosen), "row_key").orderBy("row_key").limit(TRAIN_DOCUMENTS).select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
