@@ -11,11 +11,15 @@ matching words into at most one run more, so a copy that scores s keeps at least
 of its item's seeds.  One seed more than such a copy can lack is searched, and at least
 one of them is left in it, whichever they are; the rarest in the documents cost least.
 
+A few common words prove nothing, so at least eight points are asked for, and items of
+fewer words are found only whole.
+
 Items reach the tasks in blocks of bounded size, with a pass over the documents for
 each block.
 
-Null and empty documents hold nothing; items under three words are never
-found.  Repeated items are found under each of their ids.
+Null and empty documents hold nothing, documents of any length are searched in full, and
+an empty benchmark finds nothing.  Null items and items of one word are never found.
+Repeated items are found under each of their ids, repeated documents each time.
 """
 
 from __future__ import annotations
@@ -26,15 +30,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import spare_names
+from quarry.llm.key_filter import key_filter
 from quarry.llm.words import TextSlice, range_hashes, text_slices
+from quarry.session import checkpoint_dir
 
 SEED_WORDS = 2
-#: Shorter items are not searched: single common words would make up half of them.
-ITEM_WORDS = 3
 SIMILARITY = 0.5
+#: A copy has so many matching words more than edits, or is the whole item if that is shorter.
+LEAST_POINTS = 8
 #: Words of the items that tasks receive at once.
 BLOCK_WORDS = 1 << 20
 #: Cells of the alignment matrices held at once.
@@ -55,7 +63,8 @@ def plain_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 def least_score(length: int | np.ndarray, similarity: float) -> int | np.ndarray:
     """The lowest alignment score of a copy of an item of so many words."""
-    return np.ceil(similarity * length - 1e-9).astype(int)
+    share = np.ceil(similarity * length - 1e-9).astype(int)
+    return np.maximum(share, np.minimum(length, LEAST_POINTS))
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -80,7 +89,7 @@ class Items:
         for part in text_slices(pa.array(texts, pa.string())):
             hashes, bounds = plain_words(part)
             words += [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-        groups = [seed_hashes(hashes if len(hashes) >= ITEM_WORDS else hashes[:0]) for hashes in words]
+        groups = [seed_hashes(hashes) for hashes in words]
         seeds = np.concatenate(groups)
         order = np.argsort(seeds, kind="stable")
         item = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
@@ -151,9 +160,10 @@ def leaks(words: np.ndarray, bounds: np.ndarray, items: Items, similarity: float
         for chunk in (spots[i : i + rows] for i in range(0, len(spots), rows)):
             place = chunk[:, 1:] + reach
             owned = (place >= bounds[chunk[:, :1]]) & (place < bounds[chunk[:, :1] + 1])
-            scores = align(items.words[item], padded[np.where(owned, place, len(words))]) / length
-            for (owner, start), score in zip(chunk.tolist(), scores.tolist(), strict=True):
-                if score >= similarity and score > found.get((owner, item), (0.0, 0))[0]:
+            points = align(items.words[item], padded[np.where(owned, place, len(words))])
+            enough = points >= least_score(length, similarity)
+            for (owner, start), score in zip(chunk[enough].tolist(), (points[enough] / length).tolist(), strict=True):
+                if score > found.get((owner, item), (0.0, 0))[0]:
                     found[owner, int(item)] = (score, max(0, start - int(bounds[owner])))
     return found
 
@@ -177,9 +187,8 @@ def seed_counts(texts: DataFrame, items: Items) -> dict[int, int]:
     return dict(counted.toPandas().itertuples(index=False, name=None))
 
 
-def found_items(text: Column, items: Items, spark: SparkSession, similarity: float = SIMILARITY) -> Column:
+def found_items(text: Column, shared: Broadcast, similarity: float = SIMILARITY) -> Column:
     """Array of ``item_id, similarity, word`` for the items that a text holds."""
-    shared = spark.sparkContext.broadcast(items)
     kind = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "word": pa.int64()}))
 
     @F.arrow_udf("array<struct<item_id: bigint, similarity: double, word: bigint>>")
@@ -198,7 +207,7 @@ def found_items(text: Column, items: Items, spark: SparkSession, similarity: flo
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's items in blocks of about BLOCK_WORDS words."""
+    """The benchmark's items in blocks of about BLOCK_WORDS words, one at a time."""
     ids, texts, held = [], [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         ids.append(row["item_id"])
@@ -211,25 +220,36 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items.of(ids, texts)
 
 
-def searches(docs: DataFrame, benchmark: DataFrame) -> list[Column]:
-    """For each block of items, the column that finds them in ``docs.text``."""
-    blocks = [block for block in item_blocks(benchmark) if len(block.seeds)]
-    return [
-        found_items(F.col("text"), block.rare(seed_counts(docs.select("text"), block)), docs.sparkSession)
-        for block in blocks
-    ]
+def leaks_in(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``row_key, doc_id, item_id, similarity, word`` of every benchmark item found in a document.
+
+    ``row_key`` is a hash of id and text.  Each block's finds are written before the next
+    block is read, so a single one is held at any time.
+    """
+    checkpoint_dir(docs.sparkSession)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    parts = []
+    for block in item_blocks(benchmark):
+        if len(block.seeds):
+            items = docs.sparkSession.sparkContext.broadcast(block.rare(seed_counts(docs.select("text"), block)))
+            parts.append(keyed.select("row_key", "doc_id", F.inline(found_items(F.col("text"), items))).checkpoint())
+            items.unpersist()
+    none = keyed.selectExpr("row_key", "doc_id", "0L item_id", "0D similarity", "0L word").limit(0)
+    return reduce(DataFrame.unionByName, parts) if parts else none
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, columns unchanged."""
-    return reduce(lambda kept, found: kept.where(F.size(found) == 0), searches(docs, benchmark), docs)
+    leaked = leaks_in(docs, benchmark).select("row_key").distinct()
+    [key] = spare_names(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    may_leak = key_filter(leaked)(F.col(key))
+    # Only the few documents that may hold an item are moved for the exact join.
+    checked = keyed.where(may_leak).join(leaked.withColumnRenamed("row_key", key), key, "left_anti")
+    return keyed.where(~may_leak).select(*docs.columns).unionByName(checked.select(*docs.columns))
 
 
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document and benchmark item it holds, with similarity and place."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    found = searches(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    if not found:
-        return docs.selectExpr("doc_id", "0L item_id", "0D similarity", "0L word").limit(0)
-    parts = [docs.select("doc_id", F.inline(column)) for column in found]
-    return reduce(DataFrame.unionByName, parts)
+    return leaks_in(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).drop("row_key")
