@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
+#: A small graph takes few tasks a round, and leaves few files behind.
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node; the component is its lowest node.
@@ -25,11 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         if tuple(total) == state:
             break
         state = tuple(total)
+        tasks = 1 + total[0] // LINKS_PER_TASK
         around = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
         lowest = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("least", "node").alias("least"))
         upper = around.join(lowest, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         lowest = upper.groupBy("node").agg(F.min("other").alias("least"))
         lower = upper.join(lowest, "node").where("other != least").select("other", "least")
-        links = lower.union(lowest).toDF("high", "low").distinct().checkpoint()
+        links = lower.union(lowest).toDF("high", "low").distinct().coalesce(tasks).checkpoint()
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.toDF("node", "component").unionByName(roots)
