@@ -39,6 +39,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
+#: Rounds of a small search take few tasks, and leave few files behind.
+ROWS_PER_TASK = 100_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -193,6 +195,7 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     reach = hits.groupBy("text_id").agg(F.sum("texts").alias("reach"))
     # Every band member starts as a group of its own.
     members = hits.join(reach, "text_id").select("band", "text_id", "reach", F.col("text_id").alias("group")).checkpoint()
+    tasks = 1 + members.count() // ROWS_PER_TASK
 
     chosen = sketches.join(members.select("text_id").distinct(), "text_id").groupBy("text_id").agg(F.min("row_key").alias("row_key"))
     chosen = chosen.checkpoint()
@@ -207,13 +210,13 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
         top = F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id"))
         leaders = members.groupBy("band").agg(top.alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
         # Bands whose texts are all in one group are done with.
-        members = members.join(leaders.where("low != high").select("band", "top.*"), "band").checkpoint()
+        members = members.join(leaders.where("low != high").select("band", "top.*"), "band").coalesce(tasks).checkpoint()
         pairs = members.where("group != led").select(
             F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")
         )
         # Bands of two texts ask for the same pair in every round.
-        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-        found = linked(pairs, elements, similarity).checkpoint()
+        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").coalesce(tasks).checkpoint()
+        found = linked(pairs, elements, similarity).coalesce(tasks).checkpoint()
         if found.isEmpty():
             break
         compared = compared.unionByName(pairs)
