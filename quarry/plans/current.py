@@ -45,21 +45,32 @@ def latest_per_key(rows: DataFrame, schema: LoadSchema, columns: tuple[str, ...]
     return latest.select(schema.key, "_row.*").select(POSITION, *names)
 
 
+def rows_of(dataset: str, lines: DataFrame) -> DataFrame:
+    """Rows that ``business``, ``user`` or ``review`` lines bring to the current tables, with their line position.
+
+    Businesses follow the ingest's rules, users need an id and reviews a non-empty one;
+    id lists play no part.
+    """
+    if dataset == "business":
+        return qualifying_rows(business_routed(lines), BUSINESS)
+    if dataset == "user":
+        return qualifying_rows(routing.route_by_id_presence(lines, "user_id", USER), USER)
+    return qualifying_rows(routing.route_by_validity(lines, REVIEW), REVIEW).where(F.col("review_id") != "")
+
+
 def business_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted business rows (ingest_business rules) with their line position."""
-    return qualifying_rows(business_routed(read_lines(spark, base_dir, "business")), BUSINESS)
+    return rows_of("business", read_lines(spark, base_dir, "business"))
 
 
 def user_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """User rows with an extracted id, valid JSON and no breach of the user schema."""
-    routed = routing.route_by_id_presence(read_lines(spark, base_dir, "user"), "user_id", USER)
-    return qualifying_rows(routed, USER)
+    return rows_of("user", read_lines(spark, base_dir, "user"))
 
 
 def review_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid, schema-conforming review rows with a non-empty review_id."""
-    routed = routing.route_by_validity(read_lines(spark, base_dir, "review"), REVIEW)
-    return qualifying_rows(routed, REVIEW).where(F.col("review_id") != "")
+    return rows_of("review", read_lines(spark, base_dir, "review"))
 
 
 def upsert_business_latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:

@@ -14,16 +14,19 @@ def write_rejects(rejected: DataFrame, reject_dir: str, mode: str = "append") ->
     rejected.select("route", "value").write.mode(mode).partitionBy("route").text(reject_dir)
 
 
-def append_table(rows: DataFrame, table: str, schema: LoadSchema, fmt: str = "parquet") -> None:
+def append_table(
+    rows: DataFrame, table: str, schema: LoadSchema, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
     """Append typed rows to a catalog table, creating it from ``schema`` if absent.
 
-    A rerun appends the same rows again.
+    ``fmt`` is the format of a new table; ``options`` are passed to the writer.  A rerun
+    appends the same rows again.
     """
     spark = rows.sparkSession
     ordered = rows.select(*[F.col(c.name).cast(c.spark_type) for c in schema.columns])
     if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], schema.struct()).write.format(fmt).saveAsTable(table)
-    ordered.write.mode("append").insertInto(table)
+        spark.createDataFrame([], schema.struct()).write.format(fmt).options(**(options or {})).saveAsTable(table)
+    ordered.write.options(**(options or {})).mode("append").insertInto(table)
 
 
 def write_records(records: DataFrame, path: str, header: str, mode: str = "overwrite") -> None:
