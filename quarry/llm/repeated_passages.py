@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import spare_names
+from quarry.llm.key_filter import Bitmap
 from quarry.llm.words import WORD_PATTERN, TextSlice, mix, range_hashes, text_slices
 
 WINDOW = 35
@@ -238,17 +239,19 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     the first and the last window start (exclusive) of each run.
     """
     spark = keyed.sparkSession
-    sketch = spark.sparkContext.broadcast(repeated_anchor_sketch(keyed.select(keyed.columns[0])))
+    # A bitmap travels compressed, so the sketch of a small table stays small.
+    sketch = spark.sparkContext.broadcast(Bitmap(repeated_anchor_sketch(keyed.select(keyed.columns[0])).reshape(-1)))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
+        bits = sketch.value.data.reshape(SKETCH_ROWS, -1)
         for batch in batches:
             keys = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             for part in text_slices(batch.column(0)):
                 hashes = part.word_hashes()
                 first, _, anchors = anchored_windows(part, hashes)
-                first = first[may_repeat(anchors, sketch.value)]
+                first = first[may_repeat(anchors, bits)]
                 if not len(first):
                     continue
                 owner = part.owner[first]
