@@ -72,6 +72,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         "node", F.col("deg").isNull().alias("dangling")
     ).checkpoint()
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
+    if not counts["n"]:
+        return flagged.select("node", F.lit(None).cast("double").alias("rank"))
     n, spread = counts["n"], counts["d"] / counts["n"]
     base = (1.0 - damping) / n
     stop_at = tolerance * (1.0 - damping) / damping

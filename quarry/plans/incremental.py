@@ -24,7 +24,7 @@ from quarry.schemas import BUSINESS, REVIEW, LoadSchema
 from quarry.session import path_exists, scratch_path
 from quarry.sources.tables import read_id_lines, read_lines
 
-CUTOFF = "2022-07-01 00:00:00"
+CUTOFF = "2022-07-01 00:00:00Z"
 
 
 def _write_partitions(frame: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
