@@ -8,9 +8,11 @@ similarity.  Weights are cut into strips that double in height, each with a proc
 of its own, and only points up to the time by which all slots are surely filled are
 drawn: about as many as a document has slots, whatever its counts.
 
-Signatures are cut into bands.  Texts that share a band are compared with the band's
-most connected text, never all with all, by their exact overlap.  Rounds with other
-texts to compare with follow until one finds no new link.  Linked texts form a group.
+Signatures are cut into bands.  Texts that share a band are compared with one leading
+text of the band, never all with all, by their exact overlap.  That joins most copies in
+few comparisons.  Bands that still hold several groups afterwards are settled exactly:
+two texts can only overlap enough if they share one of their rarest shingles, so those
+are joined, and only across groups.  Linked texts form a group.
 
 Equal word sequences are one text throughout, so thousands of copies cost as much as
 one.  Texts of one to four words are a single shingle; texts without words are never
@@ -39,8 +41,10 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
-#: Rounds of a small search take few tasks, and leave few files behind.
+#: A small search takes few tasks, and leaves few files behind.
 ROWS_PER_TASK = 100_000
+#: The texts that share a rare shingle are dealt to tasks in blocks of about this many.
+TEXTS_PER_BLOCK = 1_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -173,8 +177,9 @@ def bag_elements(text: Column) -> Column:
 
 def linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text ids whose bags overlap enough."""
-    # Later rounds ask for few texts: only their bags are moved.
-    sides = [elements.where(key_filter(pairs.select(side))(F.col("text_id"))).select(F.col("text_id").alias(side), F.col("elements").alias(f"in_{side}")) for side in ("a", "b")]
+    # Only the bags of texts in a pair are moved.
+    asked = elements.where(key_filter(pairs.select(F.explode(F.array("a", "b"))))(F.col("text_id")))
+    sides = [asked.select(F.col("text_id").alias(side), F.col("elements").alias(f"in_{side}")) for side in ("a", "b")]
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
         pairs.join(sides[0], "a")
@@ -184,6 +189,46 @@ def linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFram
     )
 
 
+def rare_element_pairs(texts: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a, b`` of different groups that may overlap enough, by their rarest elements.
+
+    ``texts`` has ``text_id, group``.  With the elements of all bags in one order, rarest
+    first, two bags of sizes m and n that share k elements have one in common among the
+    first m - k + 1 of one and n - k + 1 of the other.  Elements of one text or one group
+    only take up places in that order but join nothing.
+    """
+    # Numbers stand for texts and groups wherever single elements are moved.
+    texts = texts.select("text_id", F.xxhash64("group").alias("led"), F.monotonically_increasing_id().alias("n")).checkpoint()
+    held = elements.join(texts, "text_id").select("n", "led", F.size("elements").alias("size"), "elements")
+    single = held.select("n", "led", "size", F.explode("elements").alias("element"))
+    seen = single.groupBy("element").agg(F.count("*").alias("texts"), (F.min("led") != F.max("led")).alias("mixed"))
+    common = single.join(seen.where("texts > 1"), "element").groupBy("n", "led", "size")
+    ordered = common.agg(F.sort_array(F.collect_list(F.struct("texts", "element", "mixed"))).alias("common"))
+    first = ordered.select("n", "led", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "e"))
+    first = first.select("n", "led", "size", (F.col("alone") + F.col("at")).alias("place"), "e.*").where("mixed")
+
+    def least_shared(share: float) -> Column:
+        # Rounding must not ask for one element too many.
+        return F.ceil(F.col("size") * share - 1e-6)
+
+    # The larger text of a pair looks for the smaller one, which needs fewer of its elements.
+    blocks = F.floor(F.col("texts") / TEXTS_PER_BLOCK)
+    larger = first.where(F.col("place") <= F.col("size") - least_shared(similarity)).withColumn("block", F.col("n") % (blocks + 1))
+    smaller = first.where(F.col("place") <= F.col("size") - least_shared(2 * similarity / (1 + similarity)))
+    smaller = smaller.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks)))
+    x, y = larger.alias("x"), smaller.alias("y")
+    needed = F.ceil((F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6)
+    met = x.join(y, ["element", "block"]).where(
+        (F.col("x.led") != F.col("y.led"))
+        & (F.struct("x.size", "x.n") > F.struct("y.size", "y.n"))
+        & (F.col("x.place") <= F.col("x.size") - needed)
+        & (F.col("y.place") <= F.col("y.size") - needed)
+    )
+    pairs = met.select(F.col("x.n").alias("x"), F.col("y.n").alias("y")).distinct()
+    names = [texts.select(F.col("n").alias(side), F.col("text_id").alias(f"{side}_id")) for side in ("x", "y")]
+    return pairs.join(names[0], "x").join(names[1], "y").select(F.col("x_id").alias("a"), F.col("y_id").alias("b"))
+
+
 def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``text_id, group`` of all texts that have a near duplicate.
 
@@ -193,8 +238,7 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     shared = hits.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     hits = hits.join(shared, "band")
     reach = hits.groupBy("text_id").agg(F.sum("texts").alias("reach"))
-    # Every band member starts as a group of its own.
-    members = hits.join(reach, "text_id").select("band", "text_id", "reach", F.col("text_id").alias("group")).checkpoint()
+    members = hits.join(reach, "text_id").select("band", "text_id", "reach").checkpoint()
     tasks = 1 + members.count() // ROWS_PER_TASK
 
     chosen = sketches.join(members.select("text_id").distinct(), "text_id").groupBy("text_id").agg(F.min("row_key").alias("row_key"))
@@ -203,29 +247,19 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     texts = candidates.join(chosen, "row_key").dropDuplicates(["row_key", "text_id"])
     elements = texts.select("text_id", bag_elements(F.col("text")).alias("elements")).persist(StorageLevel.DISK_ONLY)
 
-    compared, turn = members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0), 0
-    groups = compared.toDF("text_id", "joined")
-    while True:
-        order = F.col("reach") if turn == 0 else F.xxhash64("text_id", F.lit(turn))
-        top = F.max_by(F.struct(F.col("text_id").alias("leader"), F.col("group").alias("led")), F.struct(order, "text_id"))
-        leaders = members.groupBy("band").agg(top.alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
-        # Bands whose texts are all in one group are done with.
-        members = members.join(leaders.where("low != high").select("band", "top.*"), "band").coalesce(tasks).checkpoint()
-        pairs = members.where("group != led").select(
-            F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")
-        )
-        # Bands of two texts ask for the same pair in every round.
-        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").coalesce(tasks).checkpoint()
-        found = linked(pairs, elements, similarity).coalesce(tasks).checkpoint()
-        if found.isEmpty():
-            break
-        compared = compared.unionByName(pairs)
-        # Earlier links are kept as ties between a text and its group, which need no more joining.
-        groups = connected_components(groups.union(found)).toDF("text_id", "joined")
-        members = members.join(groups, "text_id", "left").select(
-            "band", "text_id", "reach", F.coalesce("joined", "text_id").alias("group")
-        )
-        turn += 1
+    # Most copies are linked to the text that shares its bands with the most others.
+    leaders = members.groupBy("band").agg(F.max_by("text_id", F.struct("reach", "text_id")).alias("leader"))
+    led = members.join(leaders, "band").where("text_id != leader")
+    pairs = led.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
+    links = linked(pairs.coalesce(tasks).checkpoint(), elements, similarity).checkpoint()
+    groups = connected_components(links).toDF("text_id", "joined")
+    # Bands whose texts are all in one group by now are done with.
+    members = members.join(groups, "text_id", "left").select("band", "text_id", F.coalesce("joined", "text_id").alias("group"))
+    unsettled = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    texts = members.join(unsettled, "band", "left_semi").select("text_id", "group").distinct()
+    pairs = rare_element_pairs(texts, elements, similarity).coalesce(tasks).checkpoint()
+    # The first links are kept as ties between a text and its group, which need little joining.
+    groups = connected_components(groups.union(linked(pairs, elements, similarity)))
     elements.unpersist()
     return groups.toDF("text_id", "group")
 

@@ -2,6 +2,8 @@
 
 import collections
 import hashlib
+import itertools
+import random
 import re
 import textwrap
 
@@ -65,6 +67,37 @@ def test_repeated_passages_match_a_count_of_all_windows(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_near_duplicate_groups_equal_brute_force_close_to_the_limit(spark):
+    """Families whose members overlap by 0.7 to 0.9, so that few are linked to any one text."""
+    draw = random.Random(5)
+    texts = []
+    for family in range(6):
+        base = [f"w{family}x{n}" for n in range(120)]
+        for _ in range(40):
+            words = list(base)
+            for place in draw.sample(range(120), draw.randint(0, 4)):
+                words[place] = f"edit{draw.randrange(6)}"
+            texts.append(" ".join(words))
+    texts += [texts[0], "one two three", "One  two three", "", " ", None]
+    found = {}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in near_duplicates.grouped(docs).collect():
+        found.setdefault(bytes(row.group), set()).add(row.doc_id)
+
+    def bag(text):
+        words = (text or "").lower().split()
+        return collections.Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))) if words else collections.Counter()
+
+    bags = [bag(text) for text in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if bags[a] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+            group = [group[a] if g == group[b] else g for g in group]
+    expected = {frozenset(n for n, g in enumerate(group) if g == one) for one in group}
+    assert len(expected) > 20
+    assert {frozenset(ids) for ids in found.values()} == expected
+
+
 def test_near_duplicates_share_a_group_and_one_stays(docs):
     groups = collections.defaultdict(set)
     for row in near_duplicates.grouped(docs).collect():
