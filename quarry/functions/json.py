@@ -14,8 +14,9 @@ top-level value keeps its input spelling, while all work stays in the JVM:
   have been wrapped in private markers (types, number spelling, original
   escapes inside nested values).
 
-The markers are Unicode noncharacters U+FDD0..U+FDD5, which the standard
-reserves for internal use; text holding them is assumed not to occur.
+The markers are Unicode noncharacters U+FDD0..U+FDD6, which the standard
+reserves for internal use.  Where a line holds one itself, a spelling of two
+characters stands for it until the text is put together again.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ ESC = "\ufdd1"  # a backslash that starts an escape other than \" and \\
 QUO = "\ufdd2"  # the escape \"
 BSL = "\ufdd3"  # the escape \\
 STR = "\ufdd5"  # starts every string
+OWN = "\ufdd6"  # with a digit: one of these characters in the line itself
+
+# OWN comes first when texts are protected, and last when they are restored.
+_PROTECTED = {OWN: OWN + "6", NUM: OWN + "0", ESC: OWN + "1", QUO: OWN + "2", BSL: OWN + "3", STR: OWN + "5"}
 
 # JSON value kinds reported for each member.
 KINDS = ("null", "string", "number", "boolean", "object", "array")
@@ -39,6 +44,14 @@ _NUMBER_OUTSIDE_STRINGS = r'\G((?:"[^"]*+"|[^"0-9\-])*+)(-?[0-9][0-9.eE+\-]*+)'
 _SURROGATE_RUN = r"(?:\\u[dD][89a-fA-F][0-9a-fA-F]{2})+"
 
 
+def _protect_markers(value: Column) -> Column:
+    """Spell marker characters of the line itself so that none is taken for a marker."""
+    spelt = value
+    for character, spelling in _PROTECTED.items():
+        spelt = F.replace(spelt, F.lit(character), F.lit(spelling))
+    return F.when(value.rlike("[" + "".join(_PROTECTED) + "]"), spelt).otherwise(value)
+
+
 def mark_escapes(value: Column) -> Column:
     """Replace every valid escape by a marker, so no backslash is left.
 
@@ -46,7 +59,7 @@ def mark_escapes(value: Column) -> Column:
     escaped backslash, then the closing quote) apart from ``\\"``.  Invalid
     escapes keep their backslash and later fail the validity test.
     """
-    c = F.regexp_replace(value, r"\\\\", BSL)
+    c = F.regexp_replace(_protect_markers(value), r"\\\\", BSL)
     c = F.regexp_replace(c, r'\\"', QUO)
     return F.regexp_replace(c, r"\\(?=[/bfnrt]|u[0-9a-fA-F]{4})", ESC)
 
@@ -93,7 +106,10 @@ def _unmark_nested(text: Column) -> Column:
     t = _restore_supplementary(t)
     t = F.replace(t, F.lit(BSL), F.lit("\\\\"))
     t = F.replace(t, F.lit(QUO), F.lit('\\"'))
-    return F.replace(t, F.lit(ESC), F.lit("\\"))
+    t = F.replace(t, F.lit(ESC), F.lit("\\"))
+    for character, spelling in reversed(_PROTECTED.items()):
+        t = F.replace(t, F.lit(spelling), F.lit(character))
+    return t
 
 
 def json_members(value: Column, escaped: Column | None = None, json_text: bool = False) -> Column:

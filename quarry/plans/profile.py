@@ -11,14 +11,20 @@ left out (and counted), never fatal.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.json import json_value_type
 from quarry.operators.routing import with_members, with_validity
 from quarry.schemas import LINE_TABLES, SCHEMAS, STRING
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_lines
 
+log = logging.getLogger(__name__)
+
 _KIND_COLUMNS = {
     "null": "nulls",
     "string": "strings",
@@ -29,8 +35,8 @@ _KIND_COLUMNS = {
 }
 
 
-def key_profile(lines: DataFrame) -> DataFrame:
-    """Per top-level key of valid lines: lines holding it, per JSON kind, and the line counts.
+def kind_counts(lines: DataFrame) -> DataFrame:
+    """Per top-level key of valid lines: lines holding it, and how many hold each JSON kind.
 
     One pass: every line adds an entry without a name, which counts the line
     itself as valid or not, so a sample's key counts and line counts agree.
@@ -38,15 +44,19 @@ def key_profile(lines: DataFrame) -> DataFrame:
     named = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("name"), e["value"]["kind"].alias("kind")))
     line = F.struct(F.lit(None).cast("string").alias("name"), F.when(F.col("valid"), "valid").otherwise("invalid").alias("kind"))
     entries = F.concat(F.when(F.col("valid"), named).otherwise(F.array().cast("array<struct<name:string,kind:string>>")), F.array(line))
-    counts = with_members(lines).select(F.explode(entries).alias("e")).select("e.*").groupBy("name").agg(
+    return with_members(lines).select(F.explode(entries).alias("e")).select("e.*").groupBy("name").agg(
         F.count(F.lit(1)).alias("present"),
         *[F.count_if(F.col("kind") == k).alias(c) for k, c in _KIND_COLUMNS.items()],
         F.count_if(F.col("kind") == "valid").alias("valid"),
         F.count_if(F.col("kind") == "invalid").alias("invalid"),
     )
-    everything = Window.partitionBy()  # one row per key
-    lines_of = {f"{kind}_lines": F.max(kind).over(everything) for kind in ("valid", "invalid")}
-    return counts.withColumns(lines_of).where(F.col("name").isNotNull()).drop("valid", "invalid")
+
+
+def key_profile(counts: DataFrame) -> DataFrame:
+    """The keys of each dataset's :func:`kind_counts`, with the dataset's number of valid lines."""
+    everything = Window.partitionBy("dataset")  # one row per key
+    valid = counts.withColumn("valid_lines", F.max("valid").over(everything))
+    return valid.where(F.col("name").isNotNull()).drop("valid", "invalid")
 
 
 def typed_profile(profile: DataFrame) -> DataFrame:
@@ -64,17 +74,18 @@ def typed_profile(profile: DataFrame) -> DataFrame:
     return profile.withColumn("type", type_).withColumn("mode", mode)
 
 
-def _per_dataset(spark: SparkSession, base_dir: str, fraction: float | None = None) -> DataFrame:
+def _counts(spark: SparkSession, base_dir: str, fraction: float | None = None) -> DataFrame:
     frames = []
     for name in LINE_TABLES:
         lines = read_lines(spark, base_dir, name)
         if fraction is not None:
             lines = lines.sample(fraction=fraction, seed=17)
-        frames.append(typed_profile(key_profile(lines)).withColumn("dataset", F.lit(name)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        frames.append(kind_counts(lines).withColumn("dataset", F.lit(name)))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _per_dataset(spark: SparkSession, base_dir: str, fraction: float | None = None) -> DataFrame:
+    return typed_profile(key_profile(_counts(spark, base_dir, fraction)))
 
 
 def json_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,20 +105,26 @@ def infer_column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _per_dataset(spark, base_dir).select("dataset", "name", "mode")
 
 
-def infer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Column names, types and modes of each dataset, from all of its valid lines."""
-    return _per_dataset(spark, base_dir).select("dataset", "name", "type", "mode")
+def discover_schemas(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Each dataset's schema (``dataset, name, type, mode``) and its number of lines that are not valid.
+
+    Both come from one pass over the lines, of which a row per key is kept.
+    """
+    checkpoint_dir(spark)
+    counts = _counts(spark, base_dir).checkpoint()
+    left_out = dict.fromkeys(LINE_TABLES, 0) | dict(counts.where("name IS NULL").select("dataset", "invalid").collect())
+    return typed_profile(key_profile(counts)).select("dataset", "name", "type", "mode"), left_out
 
 
-def invalid_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines left out of discovery because they are not valid JSON objects, per dataset."""
-    frames = [
-        with_members(read_lines(spark, base_dir, name))
-        .agg(F.count_if(~F.col("valid")).alias("invalid_lines"))
-        .withColumn("dataset", F.lit(name))
-        for name in LINE_TABLES
-    ]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+def infer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column names, types and modes of each dataset, from all of its valid lines.
+
+    How many lines were left out because they are not valid is logged per dataset.
+    """
+    schemas, left_out = discover_schemas(spark, base_dir)
+    for dataset, lines in left_out.items():
+        log.info("%s: %d lines are not valid", dataset, lines)
+    return schemas
 
 
 def infer_schema_sampled(spark: SparkSession, base_dir: str, fraction: float = 0.1) -> DataFrame:

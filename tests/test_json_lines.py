@@ -55,6 +55,17 @@ def test_validity_follows_rfc_8259(spark):
     assert got == dict(VALIDITY)
 
 
+def test_marker_characters_of_the_line_itself_survive(spark):
+    own = "".join(chr(c) for c in range(0xFDD0, 0xFDD8)) + "\ufdd60\ufdd1\ufdd6"
+    line = '{"a": {"k' + own + '": "' + own + '\\n\\ufdd1", "n": 1.50}, "b": "' + own + '"}'
+    members = json_members(F.col("value"))
+    row = _frame(spark, [line]).select(is_json_object(F.col("value")).alias("ok"), members.alias("m")).first()
+    assert row.ok
+    assert [m.text for m in row.m] == ['{"k' + own + '":"' + own + '\\n\\ufdd1","n":1.50}', own]
+    outside = _frame(spark, ['{"a":\ufdd01}', '{"a":1}\ufdd6'])
+    assert outside.where(is_json_object(F.col("value"))).count() == 0
+
+
 def test_members_keep_spelling_escapes_and_order(spark):
     line = '{"a": 4.50, "b": {"z": 1.50, "u":"a\\/b\\u00f1 \\"q\\"", "n":null, "e":"😀"}, "c":[1, 2e3], "d":"x\\u00f1", "a": 7}'
     row = _frame(spark, [line]).select(json_members(F.col("value")).alias("m")).first()

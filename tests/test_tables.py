@@ -53,10 +53,12 @@ def _columns(schema):
 def test_infer_schema_and_key_profile_match_brute_force(spark, sf01):
     got = {(r.dataset, r.name): r for r in profile.json_key_profile(spark, sf01).collect()}
     types = {(r.dataset, r.name): (r.type, r.mode) for r in profile.infer_schema(spark, sf01).collect()}
+    left_out = profile.discover_schemas(spark, sf01)[1]
     for dataset in ("business", "review", "user"):
         pdf = read_pandas(sf01, f"{dataset}_lines")
         parsed = [brute.members(v) for v in pdf.value]
         valid = [m for m in parsed if m is not None]
+        assert left_out[dataset] == len(parsed) - len(valid) > 0
         kinds = defaultdict(Counter)
         for ms in valid:
             for key in dict.fromkeys(k for k, _, _ in ms):
