@@ -192,20 +192,20 @@ def linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFram
 def rare_element_pairs(texts: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``a, b`` of different groups that may overlap enough, by their rarest elements.
 
-    ``texts`` has ``text_id, group``.  With the elements of all bags in one order, rarest
-    first, two bags of sizes m and n that share k elements have one in common among the
-    first m - k + 1 of one and n - k + 1 of the other.  Elements of one text or one group
-    only take up places in that order but join nothing.
+    ``texts`` has ``text_id, group``.  With the elements of all bags in one order, two bags
+    of sizes m and n that share k elements have one in common among the first m - k + 1 of
+    one and n - k + 1 of the other.  Elements that only one group has come first in that
+    order, as they join nothing, then the others, rarest first.
     """
-    # Numbers stand for texts and groups wherever single elements are moved.
-    texts = texts.select("text_id", F.xxhash64("group").alias("led"), F.monotonically_increasing_id().alias("n")).checkpoint()
-    held = elements.join(texts, "text_id").select("n", "led", F.size("elements").alias("size"), "elements")
-    single = held.select("n", "led", "size", F.explode("elements").alias("element"))
-    seen = single.groupBy("element").agg(F.count("*").alias("texts"), (F.min("led") != F.max("led")).alias("mixed"))
-    common = single.join(seen.where("texts > 1"), "element").groupBy("n", "led", "size")
-    ordered = common.agg(F.sort_array(F.collect_list(F.struct("texts", "element", "mixed"))).alias("common"))
-    first = ordered.select("n", "led", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "e"))
-    first = first.select("n", "led", "size", (F.col("alone") + F.col("at")).alias("place"), "e.*").where("mixed")
+    # Small numbers stand for texts and groups wherever single elements are moved.
+    texts = texts.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    held = texts.join(texts.groupBy("group").agg(F.min("n").alias("led")), "group").join(elements, "text_id")
+    single = held.select("n", "led", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    same = Window.partitionBy("element")
+    seen = single.withColumns({"texts": F.count("*").over(same), "low": F.min("led").over(same), "high": F.max("led").over(same)})
+    mixed = seen.where("low != high").groupBy("n", "led", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "element"))).alias("mixed"))
+    first = mixed.select("n", "led", "size", (F.col("size") - F.size("mixed")).alias("before"), F.posexplode("mixed").alias("at", "e"))
+    first = first.select("n", "led", "size", (F.col("before") + F.col("at")).alias("place"), "e.*")
 
     def least_shared(share: float) -> Column:
         # Rounding must not ask for one element too many.
@@ -251,7 +251,7 @@ def text_groups(docs: DataFrame, sketches: DataFrame, similarity: float) -> Data
     leaders = members.groupBy("band").agg(F.max_by("text_id", F.struct("reach", "text_id")).alias("leader"))
     led = members.join(leaders, "band").where("text_id != leader")
     pairs = led.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
-    links = linked(pairs.coalesce(tasks).checkpoint(), elements, similarity).checkpoint()
+    links = linked(pairs.coalesce(tasks).checkpoint(), elements, similarity)
     groups = connected_components(links).toDF("text_id", "joined")
     # Bands whose texts are all in one group by now are done with.
     members = members.join(groups, "text_id", "left").select("band", "text_id", F.coalesce("joined", "text_id").alias("group"))
