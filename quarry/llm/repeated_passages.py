@@ -19,6 +19,7 @@ so loses every word in a window.  Texts under 35 words lose nothing.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import spare_names
-from quarry.llm.key_filter import Bitmap
 from quarry.llm.words import WORD_PATTERN, TextSlice, mix, range_hashes, text_slices
 
 WINDOW = 35
@@ -105,13 +105,14 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partial sketches, given in order of part: which cells were hit at least twice, as bits.
+    """Add up partial sketches, given in order of part: which cells were hit at least twice, as compressed bits.
 
     Only one part is held at a time.
     """
 
     def bits(part: int, again: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(again).tobytes()])], names=["part", "bits"])
+        packed = zlib.compress(np.packbits(again), 1)
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([packed])], names=["part", "bits"])
 
     current = None
     hit, again = np.zeros(SHARD_CELLS, bool), np.zeros(SHARD_CELLS, bool)
@@ -131,16 +132,35 @@ def merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield bits(current, again)
 
 
-def repeated_anchor_sketch(texts: DataFrame) -> np.ndarray:
-    """A bit per sketch cell: whether at least two anchors fell into it."""
-    partial = texts.mapInArrow(sketch_texts, "part long, once binary, twice binary")
-    merged = partial.repartition("part").sortWithinPartitions("part").mapInArrow(merge_sketches, "part long, bits binary")
+class Sketch:
+    """A bit per sketch cell: whether at least two anchors fell into it.
+
+    It is made of compressed parts and unpacked only where it is received, so that the
+    driver never holds it whole.
+    """
+
+    def __init__(self, parts: dict[int, bytes]) -> None:
+        self.parts = parts
+
+    def __reduce__(self) -> tuple:
+        return unpacked, (self.parts,)
+
+
+def unpacked(parts: dict[int, bytes]) -> np.ndarray:
+    """The bits of each sketch row."""
     bits = np.zeros((SKETCH_ROWS * SHARDS, SHARD_CELLS // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    for part, packed in parts.items():
+        bits[part] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return bits.reshape(SKETCH_ROWS, -1)
 
 
+def repeated_anchor_sketch(texts: DataFrame) -> Sketch:
+    """The sketch of all texts."""
+    partial = texts.mapInArrow(sketch_texts, "part long, once binary, twice binary")
+    merged = partial.repartition("part").sortWithinPartitions("part").mapInArrow(merge_sketches, "part long, bits binary")
+    return Sketch({row["part"]: bytes(row["bits"]) for row in merged.toLocalIterator()})
+
+
 def may_repeat(anchors: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """Whether the sketch estimates at least two of each anchor."""
     found = np.ones(len(anchors), bool)
@@ -239,19 +259,17 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     the first and the last window start (exclusive) of each run.
     """
     spark = keyed.sparkSession
-    # A bitmap travels compressed, so the sketch of a small table stays small.
-    sketch = spark.sparkContext.broadcast(Bitmap(repeated_anchor_sketch(keyed.select(keyed.columns[0])).reshape(-1)))
+    sketch = spark.sparkContext.broadcast(repeated_anchor_sketch(keyed.select(keyed.columns[0])))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        bits = sketch.value.data.reshape(SKETCH_ROWS, -1)
         for batch in batches:
             keys = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             for part in text_slices(batch.column(0)):
                 hashes = part.word_hashes()
                 first, _, anchors = anchored_windows(part, hashes)
-                first = first[may_repeat(anchors, bits)]
+                first = first[may_repeat(anchors, sketch.value)]
                 if not len(first):
                     continue
                 owner = part.owner[first]

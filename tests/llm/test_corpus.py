@@ -1,6 +1,7 @@
 """The corpus pipeline as a whole, and bounds of its operators, on made-up rows."""
 
 import os
+import pickle
 import tracemalloc
 
 import numpy as np
@@ -48,14 +49,15 @@ def test_merging_a_sketch_holds_one_part_at_a_time():
     twice = repeated_passages.sketch_rows(np.concatenate([anchors, anchors[:100]]))
     once = repeated_passages.sketch_rows(anchors[-100:])
     table = pa.Table.from_batches([twice, once]).sort_by("part").combine_chunks()
-    bits = np.zeros((repeated_passages.SKETCH_ROWS * repeated_passages.SHARDS, repeated_passages.SHARD_CELLS // 8), np.uint8)
+    parts = {}
     tracemalloc.start()
     for batch in repeated_passages.merge_sketches(iter(table.to_batches())):
-        bits[batch.column(0)[0].as_py()] = np.frombuffer(batch.column(1)[0].as_py(), np.uint8)
+        parts[batch.column(0)[0].as_py()] = batch.column(1)[0].as_py()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 6 * repeated_passages.SHARD_CELLS
-    repeated = repeated_passages.may_repeat(anchors, bits.reshape(repeated_passages.SKETCH_ROWS, -1))
+    sketch = pickle.loads(pickle.dumps(repeated_passages.Sketch(parts)))
+    repeated = repeated_passages.may_repeat(anchors, sketch)
     assert repeated[:100].all() and repeated[-100:].all() and repeated.mean() < 0.1
 
 
