@@ -11,6 +11,9 @@ text is read twice: once with line ends as sentence ends and once as white space
 the second reading a sentence also ends at a blank line and before a line that opens
 like a known sentence, so that titles and copyright lines stay apart from what follows.
 
+In a known sentence ``<name>`` stands for the words that name an owner.  Callers can pass
+sentences and rules of their own.
+
 Null and empty texts hold no licence.  Rows are judged one by one, so repeated
 rows repeat their findings.
 """
@@ -22,6 +25,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Stands for any words in a known sentence.
+NAME = "<name>"
+
 # Sentences of licence notices and texts, normalised; a sentence's identifier is its key.
 SENTENCES = {
     "mit notice": "released under the mit license",
@@ -83,8 +89,12 @@ SENTENCES = {
         " disclaimer in the documentation and or other materials provided with the distribution"
     ),
     "bsd endorsement": (
-        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
-        " products derived from this software without specific prior written permission"
+        "neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived"
+        " from this software without specific prior written permission"
+    ),
+    "bsd warranty": (
+        "this software is provided by <name> as is and any express or implied warranties including but not limited to the"
+        " implied warranties of merchantability and fitness for a particular purpose are disclaimed"
     ),
     "isc grant": (
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
@@ -99,11 +109,18 @@ SENTENCES = {
     "cc by-sa notice, long": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "cc by-nc notice, long": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc by-nd notice, long": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+    "unlicense grant": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
 }
+SENTENCES |= {
+    "lgpl terms": SENTENCES["gpl terms"].replace("gnu general", "gnu lesser general"),
+    "agpl terms": SENTENCES["gpl terms"].replace("gnu general", "gnu affero general"),
+    "gpl 2.1 or later choice": "either version 2 1 of the license or at your option any later version",
+}
 # A comma or a semicolon may stand before the choice of a version.
 SENTENCES |= {
-    f"gpl terms, {name[4:]}": f"{SENTENCES['gpl terms']} {sentence}"
+    f"{family} terms, {name[4:]}": f"{SENTENCES[f'{family} terms']} {sentence}"
+    for family in ("gpl", "lgpl", "agpl")
     for name, sentence in SENTENCES.items()
     if name.startswith("gpl") and "choice" in name
 }
@@ -121,18 +138,23 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl 3 or later"]),
     *[
         (licence, sequence)
-        for licence, choice in [
-            ("GPL-2.0-only", "2 choice"),
-            ("GPL-2.0-only", "2 choice, long"),
-            ("GPL-3.0-only", "3 choice"),
-            ("GPL-3.0-only", "3 choice, long"),
-            ("GPL-2.0-or-later", "2 or later choice"),
-            ("GPL-3.0-or-later", "3 or later choice"),
+        for licence, family, choice in [
+            ("GPL-2.0-only", "gpl", "2 choice"),
+            ("GPL-2.0-only", "gpl", "2 choice, long"),
+            ("GPL-3.0-only", "gpl", "3 choice"),
+            ("GPL-3.0-only", "gpl", "3 choice, long"),
+            ("GPL-2.0-or-later", "gpl", "2 or later choice"),
+            ("GPL-3.0-or-later", "gpl", "3 or later choice"),
+            ("LGPL-2.1-or-later", "lgpl", "2.1 or later choice"),
+            ("LGPL-3.0-or-later", "lgpl", "3 or later choice"),
+            ("AGPL-3.0-or-later", "agpl", "3 or later choice"),
         ]
-        for sequence in (["gpl terms", f"gpl {choice}"], [f"gpl terms, {choice}"])
+        for sequence in ([f"{family} terms", f"gpl {choice}"], [f"{family} terms, {choice}"])
     ],
     ("BSD-3-Clause", ["bsd grant", "bsd source", "bsd binary", "bsd endorsement"]),
+    ("BSD-2-Clause", ["bsd grant", "bsd source", "bsd binary", "bsd warranty"]),
     ("ISC", ["isc grant"]),
+    ("Unlicense", ["unlicense grant"]),
     ("MPL-2.0", ["mpl 2 notice"]),
     ("CC-BY-4.0", ["cc by notice"]),
     ("CC-BY-SA-4.0", ["cc by-sa notice"]),
@@ -147,27 +169,41 @@ RULES = [
 
 #: Every known sentence holds one of these, so texts without any need not be cut up.
 #: Single words only: between words a text may have any white space or punctuation.
-MARKERS = ["licens", "permission", "permitted", "redistributions", "warranty", "reserved", "version"]
+MARKERS = ["licens", "permission", "permitted", "redistributions", "warranty", "reserved", "version", "contributors", "warranties", "unencumbered"]
 
 #: The full stop of "v. 2.0" ends no sentence.
 SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)\s+"
 BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 #: So many first words tell a known sentence from the middle of all others.
 OPENING_WORDS = 9
-OPENINGS = sorted({r"[^\p{L}\p{N}]+".join(sentence.split()[:OPENING_WORDS]) for sentence in SENTENCES.values() if len(sentence.split()) >= OPENING_WORDS})
-OPENING_LINE = rf"\n(?=[^\p{{L}}\p{{N}}\n]*(?:{'|'.join(OPENINGS)})\b)"
 
 
-def sentence_ids(text: Column, boundary: str) -> Column:
+def opening_line(sentences: dict[str, str]) -> str:
+    """Pattern of a line end before the opening of a known sentence."""
+    openings = set()
+    for sentence in sentences.values():
+        words = sentence.split(NAME)[0].split()
+        if len(words) >= OPENING_WORDS or NAME in sentence:
+            openings.add(r"[^\p{L}\p{N}]+".join(words[:OPENING_WORDS]))
+    return rf"\n(?=[^\p{{L}}\p{{N}}\n]*(?:{'|'.join(sorted(openings))})\b)" if openings else BLANK_LINE
+
+
+def sentence_ids(text: Column, boundary: str, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*[F.lit(part) for name, sentence in SENTENCES.items() for part in (sentence, name)])
+    exact = [(name, sentence) for name, sentence in sentences.items() if NAME not in sentence]
+    known = F.create_map(*[F.lit(part) for name, sentence in exact for part in (sentence, name)]) if exact else F.lit(None).cast("map<string, string>")
+    named = [(name, f"^{sentence.replace(NAME, '.+')}$") for name, sentence in sentences.items() if NAME in sentence]
     normalised = F.transform(
         F.split(F.lower(text), boundary), lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))
     )
-    return F.filter(F.transform(normalised, lambda s: F.try_element_at(known, s)), lambda name: name.isNotNull())
 
+    def identified(sentence: Column) -> Column:
+        return F.coalesce(F.try_element_at(known, sentence), *[F.when(sentence.rlike(pattern), name) for name, pattern in named])
+
+    return F.filter(F.transform(normalised, identified), lambda name: name.isNotNull())
 
-def stated_licences(ids: Column) -> Column:
+
+def stated_licences(ids: Column, rules: list[tuple[str, list[str]]] = RULES) -> Column:
     """Structs ``licence, sentences`` of the rules whose sequence occurs in the identifiers."""
     joined = F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
     found = [
@@ -175,15 +211,19 @@ def stated_licences(ids: Column) -> Column:
             F.contains(joined, F.lit(f"|{'|'.join(sequence)}|")),
             F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, sequence)).alias("sentences")),
         )
-        for licence, sequence in RULES
+        for licence, sequence in rules
     ]
     return F.filter(F.array(*found), lambda rule: rule.isNotNull())
 
 
-def find_licences(text: Column) -> Column:
-    """All licences that a text states, each rule once, in the order of the rules."""
-    readings = [stated_licences(sentence_ids(text, end)) for end in (rf"{SENTENCE_END}|\n", f"{SENTENCE_END}|{BLANK_LINE}|{OPENING_LINE}")]
-    return F.array_sort(reduce(F.array_union, readings))
+def find_licences(text: Column, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> Column:
+    """All licences that a text states, each rule once, in the order of their names.
+
+    ``sentences`` maps identifiers to normalised sentences, ``rules`` lists licences with the
+    identifiers that state them in order.
+    """
+    ends = rf"{SENTENCE_END}|\n", f"{SENTENCE_END}|{BLANK_LINE}|{opening_line(sentences)}"
+    return F.array_sort(reduce(F.array_union, [stated_licences(sentence_ids(text, end, sentences), rules) for end in ends]))
 
 
 def may_state_licence(text: Column) -> Column:

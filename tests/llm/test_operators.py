@@ -294,3 +294,47 @@ def test_one_document_of_each_group_stays(spark):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 4, 5, 6]
+
+
+BSD = """Copyright (c) 2001, Example Works Inc.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY EXAMPLE WORKS INC. "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+ENDORSEMENT = """3. Neither the name of Example Works nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+LESSER = """This library is free software; you can redistribute it and/or modify it under
+the terms of the GNU Lesser General Public License as published by the Free
+Software Foundation; either version 2.1 of the License, or (at your option) any
+later version."""
+
+
+def test_licences_that_name_their_owner(spark):
+    # Made-up owner names in standard texts.
+    texts = {
+        "BSD-3-Clause": BSD.format(ENDORSEMENT),
+        "BSD-2-Clause": BSD.format("").replace("EXAMPLE WORKS INC.", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+        "LGPL-2.1-or-later": LESSER,
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "licence string, text string").where(license_scan.may_state_licence(F.col("text")))
+    found = rows.select("licence", license_scan.find_licences(F.col("text"))["licence"].alias("found")).collect()
+    assert {row.licence: row.found for row in found} == {licence: [licence] for licence in texts}
+
+
+def test_licence_rules_of_a_caller(spark):
+    sentences = {"grant": "<name> lets you read this", "limit": "do not copy it"}
+    rows = spark.createDataFrame([("Example Works lets you read this. Do not copy it!",), ("Do not copy it. We let you read this.",)], "text string")
+    found = rows.select(license_scan.find_licences(F.col("text"), sentences, [("house", ["grant", "limit"])])["licence"]).collect()
+    assert [row[0] for row in found] == [["house"], []]
