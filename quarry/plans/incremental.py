@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import routing
-from quarry.plans.ingest import business_routed, review_routed
-from quarry.schemas import BUSINESS, REVIEW, LoadSchema
+from quarry.plans.ingest import review_routed
+from quarry.schemas import LINE_SCHEMA, REVIEW, LoadSchema
 from quarry.session import path_exists, scratch_path
 from quarry.sources.tables import read_id_lines, read_lines
 
@@ -83,21 +83,37 @@ def committed_rows(spark: SparkSession, table_dir: str, manifest_dir: str, schem
     return read_stored(spark, table_dir, schema, "run string").join(runs, "run", "left_semi").select(*schema.names, "run")
 
 
-def ingest_business_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two runs of the business ingest: files before 2022-07-01, then all files.
+def unread_files(spark: SparkSession, landing: str, manifest_dir: str) -> list[str]:
+    """Paths of the landed Parquet files that no recorded run has read; no file is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(landing).select("path")
+    if path_exists(spark, f"{manifest_dir}/paths"):
+        files = files.join(spark.read.schema("path string").parquet(f"{manifest_dir}/paths"), "path", "left_anti")
+    return [row.path for row in files.orderBy("path").collect()]
 
-    Returns the rows the second run appended: accepted rows of files it had
-    not ingested before.
+
+def run_landed_ingest(
+    spark: SparkSession,
+    landing: str,
+    routed_for: Callable[[DataFrame], DataFrame],
+    schema: LoadSchema,
+    table_dir: str,
+    reject_dir: str,
+    manifest_dir: str,
+) -> str | None:
+    """Ingest the files that landed in a folder since the last run; returns the run id, or None if none.
+
+    Landed files are Parquet with the columns of a line table, each source file whole in one
+    of them.  Files read before are listed but not opened, so a run's work grows with what is
+    new.  A source file that lands again under another path is left out by its name.  Only
+    the paths of new files come to the driver.
     """
-    lines = read_lines(spark, base_dir, "business")
-    root = scratch_path(spark, "business-incremental")
-    table, rejects, manifest = f"{root}/table", f"{root}/rejects", f"{root}/manifest"
-    early = lines.where(F.col("file_time") < F.lit(CUTOFF).cast("timestamp"))
-    run_incremental_ingest(business_routed, early, BUSINESS, table, rejects, manifest)
-    second = run_incremental_ingest(business_routed, lines, BUSINESS, table, rejects, manifest)
-    if second is None:
-        return spark.createDataFrame([], BUSINESS.struct())
-    return committed_rows(spark, table, manifest, BUSINESS).where(F.col("run") == second).select(*BUSINESS.names)
+    paths = unread_files(spark, landing, manifest_dir)
+    if not paths:
+        return None
+    lines = spark.read.schema(LINE_SCHEMA).parquet(*paths)
+    run = run_incremental_ingest(routed_for, lines, schema, table_dir, reject_dir, f"{manifest_dir}/files")
+    spark.createDataFrame([(path,) for path in paths], "path string").write.mode("append").parquet(f"{manifest_dir}/paths")
+    return run
 
 
 # Restartable ---------------------------------------------------------------

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import graph, incremental, neighbours, stored, text_mining
+from quarry.plans import graph, incremental, neighbours, repair, stored, text_mining
 from quarry.schemas import LINE_SCHEMA
 
 
@@ -20,7 +20,7 @@ def no_lines(spark, tmp_path_factory):
     "query",
     [
         graph.user_pagerank, text_mining.review_star_classifier, stored.business_history, stored.merge_landed_changes,
-        stored.erase_users, neighbours.also_reviewed_businesses, neighbours.nearest_competitors,
+        stored.erase_users, repair.repair_rejected_reviews, neighbours.also_reviewed_businesses, neighbours.nearest_competitors,
     ],
 )
 def test_no_rows_give_no_rows(spark, no_lines, query):

@@ -170,6 +170,27 @@ def test_incremental_run_reads_only_new_files(spark, sf01, tmp_path):
     assert rows.where(F.col("run") == two).count() == accepted
 
 
+def test_landed_files_are_opened_once(spark, sf01, tmp_path):
+    lines, landing = read_lines(spark, sf01, "business"), f"{tmp_path}/landing"
+    args = (landing, ingest.business_routed, BUSINESS, f"{tmp_path}/t", f"{tmp_path}/r", f"{tmp_path}/m")
+    lines.coalesce(1).write.parquet(landing)
+    first = incremental.run_landed_ingest(spark, *args)
+    assert first and incremental.run_landed_ingest(spark, *args) is None
+    # Opening a file of the first run again would fail now.
+    for path in (tmp_path / "landing").glob("*.parquet"):
+        path.write_bytes(b"not a table any more")
+        (path.parent / f".{path.name}.crc").unlink()
+    # Made-up second arrival: new lines, and the first file under a new path.
+    again = lines.withColumn("src_file", F.concat("src_file", F.lit(".new")))
+    again.unionByName(lines).coalesce(1).write.mode("append").parquet(landing)
+    second = incremental.run_landed_ingest(spark, *args)
+    rows = incremental.committed_rows(spark, f"{tmp_path}/t", f"{tmp_path}/m/files", BUSINESS)
+    want = ingest.ingest_business(spark, sf01)
+    for run in (first, second):
+        got = rows.where(F.col("run") == run).select(*BUSINESS.names)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_text_files_read_as_numbered_lines(spark, tmp_path):
     # Made-up landed files: CRLF endings, blank lines, a byte-order mark, and a file split in blocks.
     texts = {
