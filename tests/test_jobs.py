@@ -1,16 +1,19 @@
 """Graph, text, sink and restart jobs: brute-force checks, round trips and held-out accuracy."""
 
 import itertools
+import json
 import os
 import re
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import routing
 from quarry.plans import graph, incremental, ingest, text_mining
-from quarry.schemas import BUSINESS, REVIEW
+from quarry.schemas import BUSINESS, LINE_SCHEMA, REVIEW, SCHEMAS
 from quarry.sources.tables import read_id_lines, read_lines
+from quarry.streaming import jobs as streams
 
 
 def _edges(spark, pairs):
@@ -217,3 +220,16 @@ def test_text_files_read_as_numbered_lines(spark, tmp_path):
         for i, line in enumerate(parts, start=1):
             want[(name, i)] = line
     assert got == want
+
+
+def test_growing_id_lists_count_from_their_arrival_whatever_the_batch(spark, tmp_path):
+    # Made-up reviews of one business, before, with and after the list that names it.
+    review = {"review_id": "r", "user_id": "u", "business_id": "b" * 22, "date": "2022-01-01 00:00:00", "text": "fine",
+              "cool": 0, "stars": 4.0, "useful": 0, "funny": 0}
+    rows = [(f"review{day}", datetime(2022, 1, day), 1, json.dumps(review | {"review_id": f"r{day}"})) for day in (1, 2, 3)]
+    rows.append(("lists/business_ids", datetime(2022, 1, 2), 1, "b" * 22))
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    folders = [f"{tmp_path}/{name}" for name in ("landing", "table", "rejects", "ids", "checkpoint")]
+    streams.stream_reviews_with_growing_ids(spark, *folders).awaitTermination()
+    loaded = streams.read_batches(spark, folders[1], SCHEMAS["review"].ddl())
+    assert sorted(row.review_id for row in loaded.collect()) == ["r2", "r3"]
