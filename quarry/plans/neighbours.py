@@ -9,6 +9,7 @@ from math import asin
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.numbering import numbered
 from quarry.plans.current import upsert_business_latest, upsert_reviews_latest
 from quarry.plans.reports import top_n_per_group
 from quarry.session import checkpoint_dir
@@ -40,14 +41,23 @@ def shared_reviewers(reviews: DataFrame) -> DataFrame:
 
 
 def also_reviewed_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each business, the ten others that share most reviewers with it."""
-    shared = shared_reviewers(upsert_reviews_latest(spark, base_dir, ("user_id", "business_id")))
+    """For each business, the ten others that share most reviewers with it.
+
+    Pairs are counted and ranked by number, not by id: there are many more of them than
+    reviews.  Numbers follow the order of the ids.
+    """
+    checkpoint_dir(spark)
+    reviews = upsert_reviews_latest(spark, base_dir, ("user_id", "business_id")).select("user_id", "business_id").checkpoint()
+    places = numbered(reviews.select("business_id").where("business_id is not null").distinct(), [], [F.col("business_id")], "number").checkpoint()
+    shared = shared_reviewers(reviews.join(places, "business_id").select("user_id", F.col("number").cast("int").alias("business_id")))
     ways = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
     both = shared.select(F.explode(ways).alias("way"), "shared").select(
-        F.col("way.one").alias("business_id"), F.col("way.other").alias("other_id"), "shared"
+        F.col("way.one").alias("one"), F.col("way.other").alias("other"), "shared"
     )
-    top = top_n_per_group(both, ["business_id"], [F.desc("shared"), F.col("other_id")], ALSO_REVIEWED)
-    return top.select("business_id", "rank", "other_id", "shared")
+    # A business has no more pairs than there are businesses, and tasks drop most of them before the shuffle.
+    top = top_n_per_group(both, ["one"], [F.desc("shared"), F.col("other")], ALSO_REVIEWED, buckets=1)
+    named = top.join(places.toDF("business_id", "one"), "one").join(places.toDF("other_id", "other"), "other")
+    return named.select("business_id", "rank", "other_id", "shared")
 
 
 # Nearest competitors ---------------------------------------------------------------

@@ -120,6 +120,14 @@ def test_shared_reviewers_match_a_count_of_all_pairs(spark, monkeypatch):
     assert {(row.one, row.other): row.shared for row in found.collect()} == counts
 
 
+def test_pairs_of_businesses_are_counted_by_number(spark, sf001, monkeypatch):
+    counted = []
+    count = neighbours.shared_reviewers
+    monkeypatch.setattr(neighbours, "shared_reviewers", lambda reviews: counted.append(dict(reviews.dtypes)) or count(reviews))
+    assert dict(neighbours.also_reviewed_businesses(spark, sf001).dtypes)["business_id"] == "string"
+    assert counted == [{"user_id": "string", "business_id": "int"}]
+
+
 def test_nearest_places_match_all_distances(spark):
     random = np.random.default_rng(6)
     spots = [(*random.normal((33, -112), 0.01), ["a", "b"][i % 2 :]) for i in range(40)]
