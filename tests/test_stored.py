@@ -120,11 +120,17 @@ def test_shared_reviewers_match_a_count_of_all_pairs(spark, monkeypatch):
     assert {(row.one, row.other): row.shared for row in found.collect()} == counts
 
 
-def test_pairs_of_businesses_are_counted_by_number(spark, sf001, monkeypatch):
+def test_pairs_of_businesses_are_counted_by_number(spark, tmp_path, monkeypatch):
+    review = dict.fromkeys(REVIEW.names, "x") | dict.fromkeys(["cool", "stars", "useful", "funny"], 1)
+    texts = [json.dumps(review | {"review_id": f"r{i}", "business_id": f"b{i}"}) for i in range(3)]
+    lines(spark, texts).write.parquet(f"{tmp_path}/review_lines.parquet")
     counted = []
     count = neighbours.shared_reviewers
     monkeypatch.setattr(neighbours, "shared_reviewers", lambda reviews: counted.append(dict(reviews.dtypes)) or count(reviews))
-    assert dict(neighbours.also_reviewed_businesses(spark, sf001).dtypes)["business_id"] == "string"
+    found = neighbours.also_reviewed_businesses(spark, str(tmp_path)).collect()
+    assert sorted((row.business_id, row["rank"], row.other_id, row.shared) for row in found) == [
+        ("b0", 1, "b1", 1), ("b0", 2, "b2", 1), ("b1", 1, "b0", 1), ("b1", 2, "b2", 1), ("b2", 1, "b0", 1), ("b2", 2, "b1", 1),
+    ]
     assert counted == [{"user_id": "string", "business_id": "int"}]
 
 
