@@ -4,16 +4,15 @@ Nodes are every loaded user and every friend id a profile lists; edges come
 from the friends lists (``reports.friend_edges``).  Both algorithms iterate
 joins and aggregates over the edge list, so every step is a distributed
 job; aggregates combine map-side, so a user with thousands of friends costs
-one partial row per task.  Lineage is cut every few rounds with a reliable
+one partial row per task.  Lineage is cut every round with a reliable
 checkpoint in the cluster's checkpoint folder, so a lost executor only
-recomputes rounds since the last checkpoint.
+recomputes the current round.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,6 @@ from quarry.plans import current
 from quarry.plans.reports import friend_edges
 from quarry.session import checkpoint_dir
 
-CHECKPOINT_EVERY = 5
-
 
 def _nodes(users: DataFrame, edges: DataFrame) -> DataFrame:
     return users.select(F.col("user_id").alias("node")).unionByName(
@@ -60,44 +57,46 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     the rank of dangling nodes spread over all nodes.  Power iteration
     contracts by ``damping``, so once the L1 change of a round is at most
     ``tolerance * (1 - damping) / damping`` the ranks are within
-    ``tolerance`` of the fixed point; one action per round yields both that
-    change and the next dangling total.
+    ``tolerance`` of the fixed point.
+
+    Nodes have numbers meanwhile, and links stay in place by their source, so that a round
+    shuffles no more than a number and a sum per link.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select("src", "dst").distinct()
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("share")).checkpoint()
-    flagged = nodes.select("node").join(out_degree.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.col("deg").isNull().alias("dangling")
-    ).checkpoint()
-    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
+    numbered = nodes.select("node").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    sources = numbered.join(out_degree.withColumnRenamed("src", "node"), "node", "left").select("node", "id", "deg").checkpoint()
+    counts = sources.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("deg").isNull()).alias("d")).first()
     if not counts["n"]:
-        return flagged.select("node", F.lit(None).cast("double").alias("rank"))
+        return sources.select("node", F.lit(None).cast("double").alias("rank"))
+    from_ids = sources.select(F.col("node").alias("src"), F.col("id").alias("source"), (1.0 / F.col("deg")).alias("share"))
+    to_ids = numbered.select(F.col("node").alias("dst"), F.col("id").alias("target"))
+    links = edges.join(from_ids, "src").join(to_ids, "dst").select("source", "target", "share")
+    links = links.repartition(tasks, "source").checkpoint()
     n, spread = counts["n"], counts["d"] / counts["n"]
-    base = (1.0 - damping) / n
     stop_at = tolerance * (1.0 - damping) / damping
-    ranks = flagged.withColumn("rank", F.lit(1.0 / n))
+    ranks = sources.select("id", F.col("deg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
     max_rounds = max(1, math.ceil(math.log(tolerance / 2) / math.log(damping)))
-    for round_no in range(1, max_rounds + 1):
-        inflow = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
+    for _ in range(max_rounds):
+        inflow = links.join(ranks.select(F.col("id").alias("source"), "rank"), "source").groupBy("target").agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
         )
-        step = flagged.join(inflow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
+        base = (1.0 - damping + damping * spread) / n
+        ranks = ranks.join(inflow.withColumnRenamed("target", "id"), "id", "left").select(
+            "id",
             "dangling",
-            (F.lit(base + damping * spread / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-        )
-        new = step.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("spread"),
+            F.col("rank").alias("before"),
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
+        ).checkpoint()
+        change, spread = ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))
         ).first()
-        ranks.unpersist()
-        ranks, spread = new, stats["spread"] or 0.0
-        if stats["change"] <= stop_at:
+        if change <= stop_at:
             break
-    return ranks.select("node", "rank")
+    return numbered.join(ranks, "id").select("node", "rank")
 
 
 def user_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:

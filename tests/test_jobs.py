@@ -233,3 +233,11 @@ def test_growing_id_lists_count_from_their_arrival_whatever_the_batch(spark, tmp
     streams.stream_reviews_with_growing_ids(spark, *folders).awaitTermination()
     loaded = streams.read_batches(spark, folders[1], SCHEMAS["review"].ddl())
     assert sorted(row.review_id for row in loaded.collect()) == ["r2", "r3"]
+
+
+def test_pagerank_leaves_nothing_persisted(spark):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    nodes = spark.createDataFrame([(name,) for name in "abc"], "node string")
+    ranks = graph.pagerank(nodes, _edges(spark, [("a", "b"), ("b", "a"), ("c", "a")]))
+    assert ranks.count() == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
