@@ -39,8 +39,8 @@ SKETCH_ROWS = 2
 #: The sketch is merged in so many parts.
 SHARDS = 64
 SHARD_CELLS = (1 << SKETCH_BITS) // SHARDS
-#: Anchors or windows a task holds before it passes them on.
-HELD = 1 << 21
+#: Anchors or windows a task holds before it passes them on.  Sorting and dealing them takes several copies.
+HELD = 1 << 19
 
 _SECOND = 0xD6E8FEB86659FD93
 #: Marks an entry that witnesses a repetition but needs no answer itself.
