@@ -1,8 +1,11 @@
 """Golden edge cases for the strict JSON reader, id lists, state routing and cell rendering."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions import json as strict_json
 from quarry.functions.json import escape_nested, is_json_object, json_members, member_fields
 from quarry.functions.text import extract_id, extract_state, id_list_entry, state_route
 from quarry.operators.routing import route_by_ids, route_by_state
@@ -179,3 +182,9 @@ def test_id_joins_split_lines_exactly(spark):
     assert left == ['{"user_id":"U1"}', '{"user_id":"u2"}']
     none = anti_join_ids(keyed, spark.createDataFrame([], "id string")).count()
     assert none == keyed.count()
+
+
+def test_validity_patterns_name_every_character():
+    # Java tests a range in a character class anew for each character of a line, which took most of the parse.
+    for pattern in (strict_json._ALLOWED_OUTSIDE_STRINGS, strict_json._WELL_FORMED_STRING):
+        assert not re.search(r"(?<!\\)-", pattern)
