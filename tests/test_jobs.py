@@ -73,6 +73,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_reviews_with_common_words_are_rarely_compared(spark):
+    # Made-up word sets: half of the common words each, so that many share a band by chance, and one near pair.
+    rng = np.random.default_rng(5)
+    common = [f"w{i}" for i in range(100)]
+    rows = [(i, sorted(rng.choice(common, 50, replace=False).tolist())) for i in range(600)]
+    rows.append((600, sorted([*rows[0][1][1:], "other"])))
+    sets = spark.createDataFrame(rows, "set_id long, words array<string>")
+    found = {tuple(row) for row in text_mining.candidate_pairs(sets).collect()}
+    assert (0, 600) in found
+    assert len(found) < 50
+
+
 def test_star_classifier_learns_held_out_signal(spark):
     # Made-up reviews: each rating has its own words, mixed with shared filler words.
     rng = np.random.default_rng(3)

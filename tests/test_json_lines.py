@@ -188,3 +188,11 @@ def test_validity_patterns_name_every_character():
     # Java tests a range in a character class anew for each character of a line, which took most of the parse.
     for pattern in (strict_json._ALLOWED_OUTSIDE_STRINGS, strict_json._WELL_FORMED_STRING):
         assert not re.search(r"(?<!\\)-", pattern)
+
+
+def test_empty_strings_and_numbers_are_told_apart(spark):
+    line = '{"a": "", "b": {"x": "", "y": -1.50e3, "z": ["1", 1, "-"]}, "c": "12", "d": 12, "a": 0}'
+    members = _frame(spark, [line]).select(json_members(F.col("value")).alias("m")).first().m
+    assert [(m.key, m.kind, m.text) for m in members] == [
+        ("a", "string", ""), ("b", "object", '{"x":"","y":-1.50e3,"z":["1",1,"-"]}'), ("c", "string", "12"), ("d", "number", "12"), ("a", "number", "0"),
+    ]
