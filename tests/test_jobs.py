@@ -109,6 +109,20 @@ def test_star_classifier_scores_untrusted_reviews(spark, sf001):
     assert scored.confidence.between(0.0, 1.0).all()
 
 
+def test_streamed_ingest_plans_its_parse_once(spark, tmp_path, monkeypatch):
+    # Three made-up files of one line, each a batch of its own.
+    for i in range(3):
+        line = spark.range(1).selectExpr(f"'file{i}' src_file", f"timestamp_seconds({i}) file_time", "1L line_no", "'{}' value")
+        line.write.mode("append").parquet(f"{tmp_path}/landing")
+    planned = []
+    route = streams.business_routed
+    monkeypatch.setattr(streams, "business_routed", lambda lines: planned.append(lines) or route(lines))
+    query = streams.stream_ingest(spark, f"{tmp_path}/landing", "business", f"{tmp_path}/table", f"{tmp_path}/rejects", f"{tmp_path}/checkpoint", None, 1)
+    query.awaitTermination()
+    assert spark.read.text(f"{tmp_path}/rejects").select("value", "route", "batch").count() == 3
+    assert len(planned) == 1
+
+
 def test_ingest_writes_table_and_rejects_for_every_line(spark, sf01, tmp_path):
     lines = read_lines(spark, sf01, "business")
     table = "business_load_test"
