@@ -123,6 +123,26 @@ def test_streamed_ingest_plans_its_parse_once(spark, tmp_path, monkeypatch):
     assert len(planned) == 1
 
 
+def test_keyed_streams_open_no_more_state_than_cores(spark, tmp_path):
+    # Made-up reviews: one file with a review, and a later one with an edit of it.
+    review = {"review_id": "r", "user_id": "u", "business_id": "b", "date": "2022-01-01 00:00:00", "text": "fine",
+              "cool": 0, "stars": 4.0, "useful": 0, "funny": 0}
+    for day, text in ((1, "fine"), (2, "edited")):
+        rows = [(f"file{day}", datetime(2022, 1, day), 1, json.dumps(review | {"text": text}))]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    provider, partitions = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "50")
+    try:
+        streams.stream_first_reviews(spark, f"{tmp_path}/landing", f"{tmp_path}/first", f"{tmp_path}/checkpoint", 1).awaitTermination()
+        assert spark.conf.get(partitions) == "50" and spark.conf.get(provider, None) is None
+    finally:
+        spark.conf.set(partitions, before)
+    opened = [name for name in os.listdir(tmp_path / "checkpoint" / "state" / "0") if name.isdigit()]
+    assert len(opened) == spark.sparkContext.defaultParallelism
+    assert [row.text for row in streams.first_reviews(spark, f"{tmp_path}/first").collect()] == ["fine"]
+
+
 def test_ingest_writes_table_and_rejects_for_every_line(spark, sf01, tmp_path):
     lines = read_lines(spark, sf01, "business")
     table = "business_load_test"
