@@ -143,6 +143,20 @@ def test_keyed_streams_open_no_more_state_than_cores(spark, tmp_path):
     assert [row.text for row in streams.first_reviews(spark, f"{tmp_path}/first").collect()] == ["fine"]
 
 
+def test_business_stream_opens_no_more_state_than_cores(spark, tmp_path):
+    # A made-up file of one line.
+    line = spark.range(1).selectExpr("'file' src_file", "timestamp_seconds(0) file_time", "1L line_no", "'{}' value")
+    line.write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        streams.stream_upsert_business(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    opened = [name for name in os.listdir(tmp_path / "checkpoint" / "state" / "0") if name.isdigit()]
+    assert len(opened) == spark.sparkContext.defaultParallelism
+
+
 def test_ingest_writes_table_and_rejects_for_every_line(spark, sf01, tmp_path):
     lines = read_lines(spark, sf01, "business")
     table = "business_load_test"
